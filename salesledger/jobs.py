@@ -81,3 +81,61 @@ def volume_bonus(spark: SparkSession, raw_dir: str) -> DataFrame:
 def order_commission_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The order mart: one row per valid order with six commission amounts."""
     return Warehouse(spark, raw_dir).order_mart
+
+
+# ------------------------------------------------------------------ ratings
+def stage_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw ratings without audit columns."""
+    return Warehouse(spark, raw_dir).staged_ratings
+
+
+def clean_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ratings with product, order id, normalised tool and validity."""
+    return Warehouse(spark, raw_dir).clean_ratings
+
+
+def enriched_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid ratings of real orders with calendar and hierarchy fields."""
+    return Warehouse(spark, raw_dir).enriched_ratings
+
+
+def nps_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Net Promoter Score per month at four hierarchy levels."""
+    return Warehouse(spark, raw_dir).nps_mart
+
+
+# ------------------------------------------------------------------ rates and partners
+def stage_exchange_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dated EUR to USD rates."""
+    return Warehouse(spark, raw_dir).staged_rates
+
+
+def stage_partners(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Partner assignments with a hash key."""
+    return Warehouse(spark, raw_dir).staged_partners
+
+
+# ------------------------------------------------------------------ reports
+def commissions_in_currency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly commission totals in EUR and USD before the cutoff."""
+    return Warehouse(spark, raw_dir).commissions_in_currency()
+
+
+def volume_nps_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Correlation of monthly order count and score of one product group."""
+    return Warehouse(spark, raw_dir).volume_nps_correlation()
+
+
+def order_commission_usd(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's net commission converted to USD."""
+    return Warehouse(spark, raw_dir).order_commission_usd()
+
+
+def commission_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Commission totals up the product hierarchy per month."""
+    return Warehouse(spark, raw_dir).commission_rollup()
+
+
+def partner_commissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly commission statement per partner."""
+    return Warehouse(spark, raw_dir).partner_commissions()

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from salesledger.functions import month_start
 from salesledger.plans import commissions as C
 from salesledger.plans import orders as O
+from salesledger.plans import partners as P
+from salesledger.plans import rates as X
+from salesledger.plans import ratings as R
+from salesledger.plans import reports as Q
 from salesledger.session import new_run_dir
 from salesledger.sources.raw import Raw
 from salesledger.sources.tables import write_table
@@ -114,3 +118,54 @@ class Warehouse:
             "mrt_orders",
             C.order_mart(self.lifecycle, self.raw.product_hierarchy, self.flat_commissions, self.volume_bonus),
         )
+
+    # ------------------------------------------------------------ ratings
+    @cached_property
+    def staged_ratings(self) -> DataFrame:
+        return self._keep("stg_ratings", R.stage_ratings(self.raw.ratings))
+
+    @cached_property
+    def clean_ratings(self) -> DataFrame:
+        return self._keep(
+            "cln_ratings",
+            R.clean_ratings(self.staged_ratings, self.raw.product_abbreviations, self.raw.rating_exceptions),
+        )
+
+    @cached_property
+    def enriched_ratings(self) -> DataFrame:
+        return self._keep(
+            "int_enriched_ratings", R.enriched_ratings(self.clean_ratings, self.test_orders, self.raw.product_hierarchy)
+        )
+
+    @cached_property
+    def nps_mart(self) -> DataFrame:
+        return self._keep("mrt_net_promotor_scores", R.nps_mart(self.enriched_ratings))
+
+    # ------------------------------------------------------------ rates and partners
+    @cached_property
+    def staged_rates(self) -> DataFrame:
+        return self._keep("stg_exchange_rates", X.stage_exchange_rates(self.raw.exchange_rates))
+
+    @cached_property
+    def staged_partners(self) -> DataFrame:
+        return self._keep("stg_partners", P.stage_partners(self.raw.partners))
+
+    @cached_property
+    def partner_history(self) -> DataFrame:
+        return self._keep("snp_partners", P.partner_history_closed_form(self.raw.partners))
+
+    # ------------------------------------------------------------ reports
+    def commissions_in_currency(self) -> DataFrame:
+        return Q.commissions_in_currency(self.order_mart, self.staged_rates)
+
+    def volume_nps_correlation(self) -> DataFrame:
+        return Q.volume_nps_correlation(self.order_mart, self.nps_mart)
+
+    def order_commission_usd(self) -> DataFrame:
+        return Q.order_commission_usd(self.order_mart, self.staged_rates)
+
+    def commission_rollup(self) -> DataFrame:
+        return Q.commission_rollup(self.order_mart)
+
+    def partner_commissions(self) -> DataFrame:
+        return Q.partner_commissions(self.order_mart, self.partner_history)

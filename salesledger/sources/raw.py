@@ -54,9 +54,24 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Raw tables whose rows carry per-row parsing work worth spreading over all cores.
+WIDE_WORK_TABLES = ("order_events", "placements", "ratings")
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``raw_dir/name.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    """Read raw table ``name`` from ``raw_dir/name.parquet`` with its declared schema.
+
+    A large raw table normally arrives in many splits. When one arrives in
+    fewer splits than the session has cores (a few big row groups), it is
+    hash-partitioned on its audit id so parsing runs on every core; the
+    repartition is skipped whenever the scan is already wide enough.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    if name in WIDE_WORK_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "_id")
+    return df
 
 
 class Raw:
