@@ -6,8 +6,23 @@ returning a DataFrame. ``raw_dir`` is the folder holding the raw tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from salesledger.plans import checks as K
+from salesledger.plans import commissions as C
+from salesledger.plans import exports as E
+from salesledger.plans import orders as O
+from salesledger.plans import rates as X
+from salesledger.plans import ratings as R
+from salesledger.plans import statistics as S
+from salesledger.plans import updates as U
 from salesledger.plans.warehouse import Warehouse
+from salesledger.functions import month_start
+from salesledger.operators.quality import check_equal_rowcount
+from salesledger.operators.windows import number_rows
+from salesledger.session import new_run_dir
+from salesledger.sources.raw import Raw
+from salesledger.sources.tables import write_table
 
 
 # ------------------------------------------------------------------ staging
@@ -139,3 +154,243 @@ def commission_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def partner_commissions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly commission statement per partner."""
     return Warehouse(spark, raw_dir).partner_commissions()
+
+
+# ------------------------------------------------------------------ checks
+def null_check_staged_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULLs in declared not-null columns of staged events."""
+    w = Warehouse(spark, raw_dir)
+    return K.null_check_staged_events(w.event_violations)
+
+
+def blank_string_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Blank status or product names of staged events."""
+    return K.blank_string_check(Warehouse(spark, raw_dir).event_violations)
+
+
+def unique_order_status_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated (order, status) pairs."""
+    return K.unique_order_status_check(Warehouse(spark, raw_dir).staged_events)
+
+
+def unique_transaction_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated survey transaction ids."""
+    return K.unique_transaction_check(Warehouse(spark, raw_dir).staged_ratings)
+
+
+def accepted_values_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Status names and survey tools outside their lists."""
+    w = Warehouse(spark, raw_dir)
+    return K.accepted_values_check(w.event_violations, w.clean_ratings)
+
+
+def empty_bonus_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged rules with an empty bonus object."""
+    return K.empty_bonus_check(Warehouse(spark, raw_dir).staged_rules)
+
+
+def range_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ratings outside 0 to 10 and event dates after the run date."""
+    w = Warehouse(spark, raw_dir)
+    return K.range_checks(w.raw.ratings, w.event_violations)
+
+
+def lifecycle_expression_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row invariants of events and lifecycle rows."""
+    w = Warehouse(spark, raw_dir)
+    return K.lifecycle_expression_checks(w.event_violations, w.lifecycle)
+
+
+def rule_relationship_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged rules whose name is not in the rule map."""
+    w = Warehouse(spark, raw_dir)
+    return K.rule_relationship_check(w.staged_rules, w.raw.rule_product_map)
+
+
+def lifecycle_mart_rowcount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lifecycle and mart row counts when they differ."""
+    w = Warehouse(spark, raw_dir)
+    return K.lifecycle_mart_rowcount(w.lifecycle, w.order_mart)
+
+
+def valid_rating_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of valid ratings when it is not above 99 percent."""
+    return K.valid_rating_share(Warehouse(spark, raw_dir).clean_ratings)
+
+
+def malformed_transaction_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Transaction ids that are not letters, a hyphen and digits."""
+    return R.malformed_transaction_ids(Warehouse(spark, raw_dir).staged_ratings)
+
+
+def validate_rate_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Broken rules of raw exchange rate documents."""
+    return X.validate_rate_documents(Warehouse(spark, raw_dir).raw.exchange_rates)
+
+
+def check_suite_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the declared suite, store failing rows, one status row per check."""
+    return Warehouse(spark, raw_dir).suite[0]
+
+
+def check_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """PASS or FAIL per declared check from the stored failing rows."""
+    w = Warehouse(spark, raw_dir)
+    _, stored = w.suite
+    return K.check_summary(stored, [n for n, _, _ in w.suite_checks()])
+
+
+def enforce_mart_contract(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Broken mart constraints; the mart is written only when there are none."""
+    w = Warehouse(spark, raw_dir)
+    return K.enforce_mart_contract(w.order_mart, f"{w.out_dir}/mrt_orders_published")
+
+
+def table_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Column statistics of the staged events, stored next to the table."""
+    w = Warehouse(spark, raw_dir)
+    stats = S.column_statistics(w.staged_events)
+    return write_table(stats, f"{w.out_dir}/stg_order_events__statistics")
+
+
+# ------------------------------------------------------------------ event analyses
+def latest_status_per_event(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each staged event with its order's latest status."""
+    return O.latest_status_per_event(Warehouse(spark, raw_dir).staged_events)
+
+
+def events_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each staged event with the event counts of its order and the table."""
+    return O.events_per_order(Warehouse(spark, raw_dir).staged_events)
+
+
+def distinct_statuses_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each staged event with its order's number of distinct statuses."""
+    return O.distinct_statuses_per_order(Warehouse(spark, raw_dir).staged_events)
+
+
+def orders_without_creation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders without a CREATED event, with their statuses."""
+    return O.orders_without_creation(Warehouse(spark, raw_dir).staged_events)
+
+
+def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order ids of placements or ratings that no order event carries."""
+    w = Warehouse(spark, raw_dir)
+    return O.orphan_references(w.staged_events, w.staged_placements, w.clean_ratings)
+
+
+def overlapping_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of rules of one product and kind with overlapping ranges."""
+    w = Warehouse(spark, raw_dir)
+    return C.overlapping_rules(w.base_rules, w.placement_rules, w.bonus_rules)
+
+
+# ------------------------------------------------------------------ incremental upkeep
+def incremental_order_update(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replay order loads with the 60-day lookback upsert and retraction;
+    rebuild commissions and the mart after the last load; return the lifecycle."""
+    run = new_run_dir(spark, "order-update")
+    state = U.incremental_order_update(spark, raw_dir, f"{run}/state")
+    U.rebuild_order_marts(spark, raw_dir, state["lifecycle"], f"{run}/marts")
+    return state["lifecycle"]
+
+
+def incremental_rating_update(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replay rating loads; rebuild enriched ratings and the NPS mart after the
+    last load; return the cleaned ratings."""
+    run = new_run_dir(spark, "rating-update")
+    cleaned = U.incremental_rating_update(spark, raw_dir, f"{run}/state")
+    w = Warehouse(spark, raw_dir, f"{run}/marts")
+    enriched = R.enriched_ratings(cleaned, w.test_orders, w.raw.product_hierarchy)
+    enriched = write_table(enriched, f"{run}/marts/int_enriched_ratings")
+    write_table(R.nps_mart(enriched), f"{run}/marts/mrt_net_promotor_scores")
+    return cleaned
+
+
+def append_new_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged ratings after replaying every load, keeping unseen transaction ids."""
+    return U.append_new_ratings(spark, raw_dir, f"{new_run_dir(spark, 'append-ratings')}/state")
+
+
+def partner_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type-2 history of the partner of each product."""
+    return U.partner_history(spark, raw_dir, f"{new_run_dir(spark, 'partner-history')}/state")
+
+
+def first_load_if_empty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First load of raw order events into an empty table."""
+    return U.first_load_if_empty(spark, raw_dir, f"{new_run_dir(spark, 'first-load')}/order_events")
+
+
+def lookback_window(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events of the newest load inside the 60-day lookback."""
+    return U.lookback_window(Warehouse(spark, raw_dir).staged_events)
+
+
+def upsert_staged_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged events of older loads merged with the newest load; written."""
+    w = Warehouse(spark, raw_dir)
+    return write_table(U.upsert_staged_events(w.staged_events), f"{w.out_dir}/stg_order_events_merged")
+
+
+def retract_test_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored lifecycle of older loads without orders later found to be tests."""
+    run = new_run_dir(spark, "retract")
+    lc = U.retract_test_orders(spark, raw_dir)
+    return write_table(lc.withColumn("creation_month", month_start("creation_date")), f"{run}/lifecycle", ["creation_month"]).drop("creation_month")
+
+
+def late_event_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events skipped by the incremental update because they arrived too late."""
+    return U.late_event_report(Warehouse(spark, raw_dir).staged_events)
+
+
+def append_new_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged events with the CHANNEL column added when documents start to carry it."""
+    return U.append_new_columns(spark, raw_dir, f"{new_run_dir(spark, 'new-columns')}/stg_order_events")
+
+
+def staged_source_rowcount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incrementally kept staged tables whose row counts differ from their raw sources."""
+    raw = Raw(spark, raw_dir)
+    run = new_run_dir(spark, "rowcount")
+    state = U.incremental_order_update(spark, raw_dir, f"{run}/orders")
+    ratings = U.append_new_ratings(spark, raw_dir, f"{run}/ratings")
+    w = Warehouse(spark, raw_dir, f"{run}/build")
+    pairs = [
+        ("staged_events", state["staged_events"], raw.order_events),
+        ("staged_placements", w.staged_placements, raw.placements),
+        ("staged_ratings", ratings, raw.ratings),
+    ]
+    out = None
+    for name, model, source in pairs:
+        diff = check_equal_rowcount(model, source, "model_rows", "source_rows").select(
+            F.lit(name).alias("model"), "model_rows", "source_rows"
+        )
+        out = diff if out is None else out.unionByName(diff)
+    return out
+
+
+def dense_audit_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gapless audit ids of raw order events in load order."""
+    raw = Raw(spark, raw_dir).order_events.select("_id", "_added_on")
+    return number_rows(raw, [], ["_added_on", "_id"], "audit_id")
+
+
+# ------------------------------------------------------------------ exports
+def pack_order_events_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged events packed back into raw JSON documents."""
+    return E.pack_order_events(Warehouse(spark, raw_dir).staged_events)
+
+
+def export_order_mart_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The order mart exported as CSV and read back as text."""
+    w = Warehouse(spark, raw_dir)
+    return E.export_order_mart_csv(spark, w.order_mart, f"{w.out_dir}/export/order_mart_csv")
+
+
+def export_rates_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged rates written as JSON documents and read back."""
+    w = Warehouse(spark, raw_dir)
+    return E.export_rates_json(spark, w.staged_rates, f"{w.out_dir}/export/rates_json")

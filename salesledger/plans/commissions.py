@@ -238,3 +238,28 @@ def order_mart(lifecycle: DataFrame, hierarchy: DataFrame, flat: DataFrame, bonu
         F.coalesce("net_proportional_provision", zero).alias("net_proportional_provision"),
     )
 
+
+
+def overlapping_rules(base: DataFrame, placement: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Unordered pairs of distinct rules of one product and kind whose closed
+    ranges share at least one day, with the number of shared days. The
+    self-join is on product within each kind, over the small rule tables."""
+    kinds = [("base", base), ("placement", placement), ("bonus", bonus)]
+    out = None
+    for kind, df in kinds:
+        r = df.select(F.lit(kind).alias("kind"), "_check_sum", "product_name", "start_date", "end_date")
+        a, b = r.alias("a"), r.alias("b")
+        pairs = a.join(
+            b,
+            (F.col("a.product_name") == F.col("b.product_name"))
+            & (F.col("a._check_sum") < F.col("b._check_sum"))
+            & (F.col("a.start_date") <= F.col("b.end_date"))
+            & (F.col("b.start_date") <= F.col("a.end_date")),
+        ).select(
+            F.col("a.kind").alias("kind"), F.col("a.product_name").alias("product_name"),
+            F.col("a._check_sum").alias("check_sum_a"), F.col("b._check_sum").alias("check_sum_b"),
+            (F.datediff(F.least("a.end_date", "b.end_date"), F.greatest("a.start_date", "b.start_date")) + 1)
+            .cast("bigint").alias("overlap_days"),
+        )
+        out = pairs if out is None else out.unionByName(pairs)
+    return out

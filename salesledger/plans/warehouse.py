@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.functions import month_start
+from salesledger.plans import checks as K
 from salesledger.plans import commissions as C
 from salesledger.plans import orders as O
 from salesledger.plans import partners as P
@@ -169,3 +170,31 @@ class Warehouse:
 
     def partner_commissions(self) -> DataFrame:
         return Q.partner_commissions(self.order_mart, self.partner_history)
+
+    # ------------------------------------------------------------ checks
+    @cached_property
+    def event_violations(self) -> DataFrame:
+        return self._keep("chk_event_row_violations", K.event_row_violations(self.staged_events))
+
+    def suite_checks(self) -> list:
+        """The declared suite: (check name, severity, builder)."""
+        return [
+            ("null_check_staged_events", "error", lambda: K.null_check_staged_events(self.event_violations)),
+            ("unique_order_status_check", "error", lambda: K.unique_order_status_check(self.staged_events)),
+            ("accepted_values_check", "error", lambda: K.accepted_values_check(self.event_violations, self.clean_ratings)),
+            ("range_checks", "error", lambda: K.range_checks(self.raw.ratings, self.event_violations)),
+            ("blank_string_check", "error", lambda: K.blank_string_check(self.event_violations)),
+            ("rule_relationship_check", "error", lambda: K.rule_relationship_check(self.staged_rules, self.raw.rule_product_map)),
+            ("lifecycle_expression_checks", "error", lambda: K.lifecycle_expression_checks(self.event_violations, self.lifecycle)),
+            ("valid_rating_share", "warn", lambda: K.valid_rating_share(self.clean_ratings)),
+            ("rule_key_unique", "warn",
+             lambda: K.rows_sharing_key(self.staged_rules, ["product_name", "start_date", "end_date"])),
+            ("partner_key_unique", "warn", lambda: K.rows_sharing_key(self.staged_partners, ["updated_on", "product_name"])),
+        ]
+
+    @cached_property
+    def suite(self) -> tuple[DataFrame, DataFrame]:
+        """(summary, stored failing rows) of the declared check suite."""
+        checks = self.suite_checks()
+        path = f"{self.out_dir}/chk_failures" if self.store else f"{new_run_dir(self.spark, 'checks')}/chk_failures"
+        return K.run_suite(checks, path)

@@ -58,7 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
 WIDE_WORK_TABLES = ("order_events", "placements", "ratings")
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, raw_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read raw table ``name`` from ``raw_dir/name.parquet`` with its declared schema.
 
     A large raw table normally arrives in many splits. When one arrives in
@@ -67,7 +67,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     repartition is skipped whenever the scan is already wide enough.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
-    if name in WIDE_WORK_TABLES:
+    if spread and name in WIDE_WORK_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores, "_id")
@@ -75,13 +75,18 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 class Raw:
-    """Lazy access to the raw tables under one folder: ``Raw(spark, dir).order_events``."""
+    """Lazy access to the raw tables under one folder: ``Raw(spark, dir).order_events``.
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    ``spread=False`` reads tables as stored, for jobs that filter one load
+    out of a raw table (the filter is pushed into the scan instead).
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, spread: bool = True):
         self.spark = spark
         self.dir = raw_dir
+        self.spread = spread
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_raw(self.spark, self.dir, name)
+            return read_raw(self.spark, self.dir, name, self.spread)
         raise AttributeError(name)
