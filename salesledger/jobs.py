@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesledger.plans import build as B
 from salesledger.plans import checks as K
 from salesledger.plans import commissions as C
 from salesledger.plans import exports as E
 from salesledger.plans import orders as O
 from salesledger.plans import rates as X
 from salesledger.plans import ratings as R
+from salesledger.plans import reconcile as RC
+from salesledger.plans import reports as Q
 from salesledger.plans import statistics as S
 from salesledger.plans import updates as U
 from salesledger.plans.warehouse import Warehouse
@@ -394,3 +397,33 @@ def export_rates_json(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged rates written as JSON documents and read back."""
     w = Warehouse(spark, raw_dir)
     return E.export_rates_json(spark, w.staged_rates, f"{w.out_dir}/export/rates_json")
+
+
+# ------------------------------------------------------------------ reconciliations
+def reconcile_commissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Commission sums per product and month where the mart and an independent recomputation differ."""
+    w = Warehouse(spark, raw_dir)
+    check = RC.check_commission_sums(w.staged_events, w.staged_placements, w.clean_rules, w.raw.product_hierarchy)
+    return RC.reconcile_commissions(w.order_mart, check)
+
+
+def reconcile_nps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NPS counts where the mart and an independent recomputation differ."""
+    w = Warehouse(spark, raw_dir)
+    check = RC.check_nps_counts(w.raw.ratings, w.raw.product_abbreviations, w.raw.rating_exceptions,
+                                w.staged_events, w.raw.product_hierarchy)
+    return RC.reconcile_nps(w.nps_mart, check)
+
+
+# ------------------------------------------------------------------ builds
+def full_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild every table from the raw tables with the declared checks;
+    failing checks are reported in the manifest rather than stopping."""
+    return B.full_build(spark, raw_dir, stop_on_error=False)
+
+
+def daily_orders_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders per day and product (one column per product), 2022 to 2023."""
+    import datetime as dt
+
+    return Q.daily_orders_wide(Warehouse(spark, raw_dir).order_mart, dt.date(2022, 1, 1), dt.date(2023, 12, 31))

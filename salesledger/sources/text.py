@@ -142,7 +142,7 @@ def read_json_documents(spark: SparkSession, path: str, layout: str) -> DataFram
     file is read whole by one task; a file that is not valid JSON fails the
     job instead of giving no rows.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value")
     )
     if layout == "array":
