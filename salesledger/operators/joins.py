@@ -109,15 +109,15 @@ def validity_join(
         cond = cond & _range_condition(fact[at], small[valid_from], small[valid_to], half_open)
         return fact.join(small, cond, how).drop(*rkeys)
 
-    bounds = fact.agg(F.min(at).alias("lo"), F.max(at).alias("hi"))
-    end = F.col(valid_to) if not half_open else F.coalesce(F.col(valid_to), F.col("hi"))
+    bounds = fact.agg(F.min(at).alias("__fact_lo"), F.max(at).alias("__fact_hi"))
+    end = F.col(valid_to) if not half_open else F.coalesce(F.col(valid_to), F.col("__fact_hi"))
     months = (
         dim_r.crossJoin(F.broadcast(bounds))
-        .withColumn("__m_lo", F.trunc(F.greatest(F.col(valid_from), F.col("lo")), "month"))
-        .withColumn("__m_hi", F.trunc(F.least(end, F.col("hi")), "month"))
+        .withColumn("__m_lo", F.trunc(F.greatest(F.col(valid_from), F.col("__fact_lo")), "month"))
+        .withColumn("__m_hi", F.trunc(F.least(end, F.col("__fact_hi")), "month"))
         .where(F.col("__m_lo") <= F.col("__m_hi"))
         .withColumn("__month", F.explode(F.sequence("__m_lo", "__m_hi", F.expr("interval 1 month"))))
-        .drop("lo", "hi", "__m_lo", "__m_hi")
+        .drop("__fact_lo", "__fact_hi", "__m_lo", "__m_hi")
     )
     f = fact.withColumn("__month", F.trunc(F.col(at), "month"))
     cond = f["__month"] == months["__month"]

@@ -95,7 +95,9 @@ def _max_date(df: DataFrame, col: str):
 # ---------------------------------------------------------------- orders
 
 
-def incremental_order_update(spark: SparkSession, raw_dir: str, state_dir: str, days: int = LOOKBACK_DAYS) -> dict:
+def incremental_order_update(
+    spark: SparkSession, raw_dir: str, state_dir: str, days: int = LOOKBACK_DAYS, until: int | None = None
+) -> dict:
     """Apply order event and placement loads one at a time.
 
     Per load: placements append ids not yet staged; events created after the
@@ -107,11 +109,14 @@ def incremental_order_update(spark: SparkSession, raw_dir: str, state_dir: str,
     ``days`` are recomputed. Late events outside the window stay skipped.
 
     The newest creation dates are carried in the progress table, so no step
-    scans a whole table just to find its bound. Returns the final state tables.
+    scans a whole table just to find its bound. ``until`` stops after that
+    many loads (a later run resumes there). Returns the final state tables.
     """
     raw = Raw(spark, raw_dir, spread=False)
     state = ReplayState(spark, state_dir)
     loads = ordered_loads(raw.order_events.select("_added_on").unionByName(raw.placements.select("_added_on")))
+    if until is not None:
+        loads = loads[:until]
     done = state.progress()
     staged_max = _date_or_none(done[-1]["marks"].get("staged_max")) if done else None
     lifecycle_max = _date_or_none(done[-1]["marks"].get("lifecycle_max")) if done else None
