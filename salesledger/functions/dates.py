@@ -48,3 +48,10 @@ def month_ends(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
         ).alias("m")
     )
     return months.select(F.last_day("m").alias("month_end"))
+
+
+def month_ends_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Month ends touched by the range [lo, hi] held in a one-row DataFrame."""
+    return bounds.select(
+        F.explode(F.sequence(F.trunc(F.col(lo), "month"), F.col(hi), F.expr("interval 1 month"))).alias("m")
+    ).select(F.last_day("m").alias("month_end"))

@@ -427,3 +427,8 @@ def daily_orders_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     import datetime as dt
 
     return Q.daily_orders_wide(Warehouse(spark, raw_dir).order_mart, dt.date(2022, 1, 1), dt.date(2023, 12, 31))
+
+
+def missing_rate_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month ends inside the quoted span that have no exchange rate."""
+    return X.missing_rate_months(Warehouse(spark, raw_dir).staged_rates)

@@ -89,3 +89,15 @@ def validate_rate_documents(raw: DataFrame) -> DataFrame:
     ]
     all_rules = F.concat(F.array_compact(F.array(*rules)), extra, extra_rates)
     return v.select("_id", F.explode(all_rules).alias("rule"))
+
+
+def missing_rate_months(rates: DataFrame) -> DataFrame:
+    """Month ends between the first and last staged quote without a quote in
+    their month: the dates for which a rate still has to be fetched. The
+    calendar span comes from the rates themselves (a few hundred months at most)."""
+    from salesledger.functions.dates import month_ends_between
+
+    quoted = rates.where(F.col("exchange_rate").isNotNull()).select(F.last_day("valid_from").alias("month_end")).distinct()
+    span = rates.agg(F.min("valid_from").alias("lo"), F.max("valid_from").alias("hi"))
+    wanted = month_ends_between(span, "lo", "hi")
+    return wanted.join(quoted, "month_end", "left_anti").orderBy("month_end")

@@ -24,7 +24,7 @@ from salesledger.plans import ratings as R
 from salesledger.plans import reports as Q
 from salesledger.session import new_run_dir
 from salesledger.sources.raw import Raw
-from salesledger.sources.tables import write_table
+from salesledger.sources.tables import is_complete, write_table
 
 
 def _write_tasks(spark: SparkSession) -> int:
@@ -35,14 +35,20 @@ class Warehouse:
     """Lazily built tables of one build over the raw tables in ``raw_dir``.
 
     ``out_dir`` is where tables are written; by default a fresh folder under
-    the session's checkpoint folder. With ``store=False`` nothing is written
-    and tables stay lazy plans (useful for looking at a whole plan).
+    the session's checkpoint folder. With ``resume`` a table already written
+    completely to ``out_dir`` (by an earlier run over the same raw tables) is
+    read instead of rebuilt, so a stopped build continues where it stopped
+    and reports can run on a finished build. With ``store=False`` nothing is
+    written and tables stay lazy plans (useful for looking at a whole plan).
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str | None = None, store: bool = True):
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, out_dir: str | None = None, store: bool = True, resume: bool = False
+    ):
         self.spark = spark
         self.raw = Raw(spark, raw_dir)
         self.store = store
+        self.resume = resume and out_dir is not None
         self._out = out_dir
 
     @property
@@ -51,7 +57,14 @@ class Warehouse:
             self._out = new_run_dir(self.spark, "build")
         return self._out
 
-    def _keep(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def _keep(self, name: str, make, partition_by: list[str] | None = None) -> DataFrame:
+        """The table ``name``: built by ``make()`` and written, or read back
+        when resuming and an earlier run already wrote it completely."""
+        path = f"{self.out_dir}/{name}" if self.store else None
+        if self.store and self.resume and is_complete(self.spark, path):
+            stored = self.spark.read.parquet(path)
+            return stored.drop("creation_month") if partition_by else stored
+        df = make()
         if not self.store:
             return df
         if partition_by:
@@ -64,101 +77,95 @@ class Warehouse:
     # ------------------------------------------------------------ orders
     @cached_property
     def staged_events(self) -> DataFrame:
-        return self._keep("stg_order_events", O.stage_order_events(self.raw.order_events))
+        return self._keep("stg_order_events", lambda: O.stage_order_events(self.raw.order_events))
 
     @cached_property
     def staged_placements(self) -> DataFrame:
-        return self._keep("stg_placements", O.stage_placements(self.raw.placements))
+        return self._keep("stg_placements", lambda: O.stage_placements(self.raw.placements))
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        return self._keep("cln_order_events", O.clean_order_events(self.staged_events, self.staged_placements))
+        return self._keep("cln_order_events", lambda: O.clean_order_events(self.staged_events, self.staged_placements))
 
     @cached_property
     def test_orders(self) -> DataFrame:
-        return self._keep("int_test_orders", O.test_orders(self.staged_events))
+        return self._keep("int_test_orders", lambda: O.test_orders(self.staged_events))
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return self._keep("int_order_lifecycle", O.order_lifecycle(self.clean_events), partition_by=["creation_month"])
+        return self._keep("int_order_lifecycle", lambda: O.order_lifecycle(self.clean_events), partition_by=["creation_month"])
 
     @cached_property
     def monthly_counts(self) -> DataFrame:
-        return self._keep("int_monthly_order_counts", O.monthly_order_counts(self.lifecycle))
+        return self._keep("int_monthly_order_counts", lambda: O.monthly_order_counts(self.lifecycle))
 
     # ------------------------------------------------------------ rules
     @cached_property
     def staged_rules(self) -> DataFrame:
-        return self._keep("stg_commission_rules", C.stage_commission_rules(self.raw.commission_rules))
+        return self._keep("stg_commission_rules", lambda: C.stage_commission_rules(self.raw.commission_rules))
 
     @cached_property
     def clean_rules(self) -> DataFrame:
-        return self._keep("cln_commission_rules", C.clean_commission_rules(self.staged_rules, self.raw.rule_product_map))
+        return self._keep("cln_commission_rules", lambda: C.clean_commission_rules(self.staged_rules, self.raw.rule_product_map))
 
     @cached_property
     def base_rules(self) -> DataFrame:
-        return self._keep("cln_base_rules", C.base_rules(self.clean_rules))
+        return self._keep("cln_base_rules", lambda: C.base_rules(self.clean_rules))
 
     @cached_property
     def placement_rules(self) -> DataFrame:
-        return self._keep("cln_placement_rules", C.placement_rules(self.clean_rules))
+        return self._keep("cln_placement_rules", lambda: C.placement_rules(self.clean_rules))
 
     @cached_property
     def bonus_rules(self) -> DataFrame:
-        return self._keep("cln_bonus_rules", C.bonus_rules(self.clean_rules))
+        return self._keep("cln_bonus_rules", lambda: C.bonus_rules(self.clean_rules))
 
     # ------------------------------------------------------------ commissions
     @cached_property
     def flat_commissions(self) -> DataFrame:
-        return self._keep(
-            "int_flat_commissions", C.flat_commissions(self.lifecycle, self.base_rules, self.placement_rules)
+        return self._keep("int_flat_commissions", lambda: C.flat_commissions(self.lifecycle, self.base_rules, self.placement_rules)
         )
 
     @cached_property
     def volume_bonus(self) -> DataFrame:
-        return self._keep("int_volume_bonus", C.volume_bonus(self.lifecycle, self.monthly_counts, self.bonus_rules))
+        return self._keep("int_volume_bonus", lambda: C.volume_bonus(self.lifecycle, self.monthly_counts, self.bonus_rules))
 
     @cached_property
     def order_mart(self) -> DataFrame:
-        return self._keep(
-            "mrt_orders",
-            C.order_mart(self.lifecycle, self.raw.product_hierarchy, self.flat_commissions, self.volume_bonus),
+        return self._keep("mrt_orders", lambda: C.order_mart(self.lifecycle, self.raw.product_hierarchy, self.flat_commissions, self.volume_bonus),
         )
 
     # ------------------------------------------------------------ ratings
     @cached_property
     def staged_ratings(self) -> DataFrame:
-        return self._keep("stg_ratings", R.stage_ratings(self.raw.ratings))
+        return self._keep("stg_ratings", lambda: R.stage_ratings(self.raw.ratings))
 
     @cached_property
     def clean_ratings(self) -> DataFrame:
-        return self._keep(
-            "cln_ratings",
-            R.clean_ratings(self.staged_ratings, self.raw.product_abbreviations, self.raw.rating_exceptions),
+        return self._keep("cln_ratings", lambda: R.clean_ratings(self.staged_ratings, self.raw.product_abbreviations, self.raw.rating_exceptions),
         )
 
     @cached_property
     def enriched_ratings(self) -> DataFrame:
-        return self._keep(
-            "int_enriched_ratings", R.enriched_ratings(self.clean_ratings, self.test_orders, self.raw.product_hierarchy)
+        return self._keep("int_enriched_ratings", lambda: R.enriched_ratings(self.clean_ratings, self.test_orders, self.raw.product_hierarchy)
         )
 
     @cached_property
     def nps_mart(self) -> DataFrame:
-        return self._keep("mrt_net_promotor_scores", R.nps_mart(self.enriched_ratings))
+        return self._keep("mrt_net_promotor_scores", lambda: R.nps_mart(self.enriched_ratings))
 
     # ------------------------------------------------------------ rates and partners
     @cached_property
     def staged_rates(self) -> DataFrame:
-        return self._keep("stg_exchange_rates", X.stage_exchange_rates(self.raw.exchange_rates))
+        return self._keep("stg_exchange_rates", lambda: X.stage_exchange_rates(self.raw.exchange_rates))
 
     @cached_property
     def staged_partners(self) -> DataFrame:
-        return self._keep("stg_partners", P.stage_partners(self.raw.partners))
+        return self._keep("stg_partners", lambda: P.stage_partners(self.raw.partners))
 
     @cached_property
     def partner_history(self) -> DataFrame:
-        return self._keep("snp_partners", P.partner_history_closed_form(self.raw.partners))
+        return self._keep("snp_partners", lambda: P.partner_history_closed_form(self.raw.partners))
 
     # ------------------------------------------------------------ reports
     def commissions_in_currency(self) -> DataFrame:
@@ -179,7 +186,7 @@ class Warehouse:
     # ------------------------------------------------------------ checks
     @cached_property
     def event_violations(self) -> DataFrame:
-        return self._keep("chk_event_row_violations", K.event_row_violations(self.staged_events))
+        return self._keep("chk_event_row_violations", lambda: K.event_row_violations(self.staged_events))
 
     def suite_checks(self) -> list:
         """The declared suite: (check name, severity, builder)."""

@@ -24,6 +24,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     )
 
 
+def is_complete(spark, path: str) -> bool:
+    """True when ``path`` holds a table whose write finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(conf).exists(marker)
+
+
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column descriptions as field metadata (stored with Parquet)."""
     for name, text in comments.items():

@@ -73,3 +73,12 @@ def test_reconcile_nps_finds_a_moved_rating(spark):
 
     diff = RC.reconcile_nps(R.nps_mart(moved), check).where("side = 'mart'")
     assert sorted(r.aggregation_level for r in diff.collect()) == ["PRODUCT_GROUP", "PRODUCT_NAME", "PRODUCT_TYPE", "TOTAL"]
+
+
+def test_resumed_build_reads_finished_tables(spark, tmp_path):
+    raw = data_dir("sf0.001")
+    out = fresh(tmp_path, "build")
+    first = rows_of_spark(Warehouse(spark, raw, out).order_mart)
+    again = Warehouse(spark, raw, out, resume=True)
+    assert_same_rows(rows_of_spark(again.order_mart), first)
+    assert_same_rows(rows_of_spark(again.lifecycle), rows_of_spark(jobs.order_lifecycle(spark, raw)))
