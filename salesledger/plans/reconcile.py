@@ -9,7 +9,7 @@ An empty result means the build and the check agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions import calendar_fields, month_start
@@ -36,20 +36,17 @@ def mart_commission_sums(mart: DataFrame) -> DataFrame:
 
 def _orders_from_events(events: DataFrame, placements: DataFrame) -> DataFrame:
     """Valid (order, product) rows with creation date and flags, from event
-    rows with window flags and a distinct."""
-    by_order = Window.partitionBy("order_id")
-    by_row = Window.partitionBy("order_id", "product_name")
-    e = events.withColumn("__test", F.coalesce(F.bool_or("is_test_order").over(by_order), F.lit(False)))
-    e = e.where(~F.col("__test"))
-    placed = placements.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("__placed", F.lit(True))
-    e = e.join(placed, "order_id", "left")
-    e = e.select(
-        "order_id", "product_name",
-        F.max("creation_date").over(by_row).alias("creation_date"),
-        F.coalesce(F.bool_or(F.col("status_name") == "CONFIRMED").over(by_row), F.lit(False)).alias("confirmed"),
-        F.coalesce(F.col("__placed"), F.lit(False)).alias("placed"),
+    rows: order-level test flags and (order, product)-level dates are
+    aggregated map-side (so a hot order id stays cheap) and joined."""
+    tests = events.groupBy("order_id").agg(F.coalesce(F.bool_or("is_test_order"), F.lit(False)).alias("__test"))
+    per = events.groupBy("order_id", "product_name").agg(
+        F.max("creation_date").alias("creation_date"),
+        F.coalesce(F.bool_or(F.col("status_name") == "CONFIRMED"), F.lit(False)).alias("confirmed"),
     )
-    return e.distinct()
+    per = join_on_key(per, tests, ["order_id"], "left", null_safe=True).where(~F.coalesce("__test", F.lit(False)))
+    placed = placements.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("placed", F.lit(True))
+    per = join_on_key(per, placed, ["order_id"], "left")
+    return per.select("order_id", "product_name", "creation_date", "confirmed", F.coalesce("placed", F.lit(False)).alias("placed"))
 
 
 def check_commission_sums(events: DataFrame, placements: DataFrame, rules: DataFrame, hierarchy: DataFrame) -> DataFrame:
