@@ -42,3 +42,20 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
 def empty_like(spark, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
+
+
+def add_audit_columns(df: DataFrame, order_by: list[str], last_id: int, loaded_at) -> DataFrame:
+    """Add ``_id`` numbering the rows ``last_id + 1, last_id + 2, ...`` in
+    ``order_by`` order (continuing an earlier load's ids without gaps) and
+    ``_added_on`` = ``loaded_at``. Numbering is range-partitioned, never a
+    single-task global sort."""
+    from pyspark.sql import functions as F
+
+    from salesledger.operators.windows import number_rows
+
+    numbered = number_rows(df, [], order_by, "__n")
+    return numbered.select(
+        (F.col("__n") + F.lit(last_id)).cast("bigint").alias("_id"),
+        F.lit(loaded_at).cast("timestamp_ntz").alias("_added_on"),
+        *[c for c in df.columns],
+    )

@@ -177,3 +177,12 @@ def test_check_not_null_one_scan(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "a", None), (3, "b", "c")], "_id int, a string, b string")
     got = sorted((r._id, r.column_name) for r in check_not_null(df, "_id", ["a", "b"]).collect())
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_add_audit_columns_continue_ids(spark):
+    from salesledger.sources.tables import add_audit_columns
+
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "v string")
+    out = add_audit_columns(df, ["v"], 41, dt.datetime(2024, 7, 8, 3, 0)).collect()
+    assert sorted((r._id, r.v) for r in out) == [(42, "a"), (43, "b"), (44, "c")]
+    assert {r._added_on for r in out} == {dt.datetime(2024, 7, 8, 3, 0)}
