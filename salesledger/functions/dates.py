@@ -55,3 +55,10 @@ def month_ends_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
     return bounds.select(
         F.explode(F.sequence(F.trunc(F.col(lo), "month"), F.col(hi), F.expr("interval 1 month"))).alias("m")
     ).select(F.last_day("m").alias("month_end"))
+
+
+def wall_time(t) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly the wall-clock time of a naive
+    ``datetime`` (as collected from a TIMESTAMP_NTZ column), independent of
+    the session's and the Python process's time zones."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")

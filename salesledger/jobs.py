@@ -358,7 +358,7 @@ def staged_source_rowcount(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Incrementally kept staged tables whose row counts differ from their raw sources."""
     raw = Raw(spark, raw_dir)
     run = new_run_dir(spark, "rowcount")
-    state = U.incremental_order_update(spark, raw_dir, f"{run}/orders")
+    state = U.incremental_order_update(spark, raw_dir, f"{run}/orders", staging_only=True)
     ratings = U.append_new_ratings(spark, raw_dir, f"{run}/ratings")
     w = Warehouse(spark, raw_dir, f"{run}/build")
     pairs = [

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesledger.functions.dates import wall_time
 from salesledger.operators.incremental import (
     append_new_keys,
     load_if_empty,
@@ -81,7 +82,7 @@ _HISTORY_SCHEMA = T.StructType(
 
 
 def _load(df: DataFrame, t) -> DataFrame:
-    return df.where(F.col("_added_on") == F.lit(t))
+    return df.where(F.col("_added_on") == wall_time(t))
 
 
 def _date_or_none(text: str | None):
@@ -96,7 +97,8 @@ def _max_date(df: DataFrame, col: str):
 
 
 def incremental_order_update(
-    spark: SparkSession, raw_dir: str, state_dir: str, days: int = LOOKBACK_DAYS, until: int | None = None
+    spark: SparkSession, raw_dir: str, state_dir: str, days: int = LOOKBACK_DAYS, until: int | None = None,
+    staging_only: bool = False,
 ) -> dict:
     """Apply order event and placement loads one at a time.
 
@@ -110,7 +112,9 @@ def incremental_order_update(
 
     The newest creation dates are carried in the progress table, so no step
     scans a whole table just to find its bound. ``until`` stops after that
-    many loads (a later run resumes there). Returns the final state tables.
+    many loads (a later run resumes there). ``staging_only`` keeps just the
+    staged events and placements (for audits of the staging layer). Returns
+    the final state tables.
     """
     raw = Raw(spark, raw_dir, spread=False)
     state = ReplayState(spark, state_dir)
@@ -136,6 +140,10 @@ def incremental_order_update(
         staged = state.write_version(
             "staged_events", i, upsert(state.read_version("staged_events", prev, _EVENT_SCHEMA), accepted, ["order_id", "status_name"])
         )
+        if staging_only:
+            staged_max = _max_date(staged, "creation_date")
+            state.commit(i, t, {"staged_max": staged_max})
+            continue
         window = staged if bound is None else staged.where(F.col("creation_date") > F.lit(bound))
         recomputed = O.clean_order_events(window, placements)
         cleaned = state.write_version(
@@ -159,6 +167,11 @@ def incremental_order_update(
         lifecycle_max = _max_date(lifecycle, "creation_date")
         state.commit(i, t, {"staged_max": staged_max, "lifecycle_max": lifecycle_max})
     last = len(loads) - 1
+    if staging_only:
+        return {
+            "staged_events": state.read_version("staged_events", last, _EVENT_SCHEMA),
+            "placements": state.read_parts("placements", last + 1, _PLACEMENT_SCHEMA),
+        }
     return {
         "staged_events": state.read_version("staged_events", last, _EVENT_SCHEMA),
         "clean_events": state.read_version("clean_events", last, _CLEAN_SCHEMA),
@@ -305,8 +318,8 @@ def retract_test_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     events = O.stage_order_events(raw.order_events)
     placements = O.stage_placements(raw.placements)
     last = events.agg(F.max("_added_on")).first()[0]
-    older_events = events.where(F.col("_added_on") < F.lit(last))
-    older_places = placements.where(F.col("_added_on") < F.lit(last))
+    older_events = events.where(F.col("_added_on") < wall_time(last))
+    older_places = placements.where(F.col("_added_on") < wall_time(last))
     target = O.order_lifecycle(O.clean_order_events(older_events, older_places))
     return retract_keys(target, O.test_orders(events), ["order_id"])
 
@@ -341,8 +354,8 @@ def append_new_columns(spark: SparkSession, raw_dir: str, table_path: str, new_k
     if first is None:
         O.stage_order_events(raw).write.mode("overwrite").parquet(table_path)
     else:
-        O.stage_order_events(raw.where(F.col("_added_on") < F.lit(first))).write.mode("overwrite").parquet(table_path)
-        later = O.stage_order_events(raw.where(F.col("_added_on") >= F.lit(first)), extra_keys=new_keys)
+        O.stage_order_events(raw.where(F.col("_added_on") < wall_time(first))).write.mode("overwrite").parquet(table_path)
+        later = O.stage_order_events(raw.where(F.col("_added_on") >= wall_time(first)), extra_keys=new_keys)
         later.write.mode("append").parquet(table_path)
     out = spark.read.option("mergeSchema", "true").parquet(table_path)
     cols = O.STAGED_EVENT_COLUMNS + [k.lower() for k in new_keys]

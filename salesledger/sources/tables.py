@@ -51,11 +51,12 @@ def add_audit_columns(df: DataFrame, order_by: list[str], last_id: int, loaded_a
     single-task global sort."""
     from pyspark.sql import functions as F
 
+    from salesledger.functions.dates import wall_time
     from salesledger.operators.windows import number_rows
 
     numbered = number_rows(df, [], order_by, "__n")
     return numbered.select(
         (F.col("__n") + F.lit(last_id)).cast("bigint").alias("_id"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("_added_on"),
+        wall_time(loaded_at).alias("_added_on"),
         *[c for c in df.columns],
     )

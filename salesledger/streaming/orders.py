@@ -119,7 +119,7 @@ def _monthly(lifecycle: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int) -> None:
+def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int, with_counts: bool = True) -> None:
     """Fold one micro-batch into the stored lifecycle and monthly counts.
 
     Every order named by the batch (by an event or a placement) is
@@ -144,6 +144,9 @@ def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int) -> None
     replaced = join_on_key(before, new_ids, ["order_id"], "left_semi", null_safe=True)
     kept = join_on_key(before, new_ids, ["order_id"], "left_anti", null_safe=True)
     state.write_version("lifecycle", batch_id, kept.unionByName(fresh))
+    if not with_counts:
+        state.commit(batch_id, None)
+        return
 
     delta = _monthly(fresh).unionByName(
         _monthly(replaced).select("creation_month", "product_name", (-F.col("gross")).alias("gross"), (-F.col("net")).alias("net"))
@@ -156,12 +159,13 @@ def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int) -> None
     state.commit(batch_id, None)
 
 
-def start_lifecycle(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Start maintaining the lifecycle and monthly counts from the stream, with
-    no lookback: late events are applied whatever their age."""
+def start_lifecycle(stream: DataFrame, state_dir: str, checkpoint_dir: str, with_counts: bool = True) -> StreamingQuery:
+    """Start maintaining the lifecycle (and, unless ``with_counts`` is off, the
+    monthly counts) from the stream, with no lookback: late events are
+    applied whatever their age."""
     state = ReplayState(stream.sparkSession, state_dir)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: lifecycle_batch(state, df, bid))
+        stream.writeStream.foreachBatch(lambda df, bid: lifecycle_batch(state, df, bid, with_counts))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
