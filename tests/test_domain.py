@@ -215,3 +215,22 @@ def test_check_summary_lists_passing_checks(spark):
     stored = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "check_name string, failure string")
     got = {r.check_name: (r.failures, r.result, r.failing_checks) for r in K.check_summary(stored, ["a", "b", "c"]).collect()}
     assert got == {"a": (2, "FAIL", None), "b": (0, "PASS", None), "c": (1, "FAIL", None), "*": (2, "FAIL", "a,c")}
+
+
+def test_mart_csv_export_reads_back_to_the_mart(spark, tmp_path):
+    from salesledger.plans.exports import export_order_mart_csv
+    from salesledger.sources.text import load_typed
+
+    docs = [event(1, "CREATED", "2023-03-01"), event(1, "CONFIRMED", "2023-03-02", created="2023-03-01"),
+            event(2, "CREATED", "2022-06-01", product='P,"x"')]
+    lc = lifecycle_of(spark, docs, placed=[1])
+    rules = rules_for(spark)
+    flat = C.flat_commissions(lc, C.base_rules(rules), C.placement_rules(rules))
+    bonus = C.volume_bonus(lc, O.monthly_order_counts(lc), C.bonus_rules(rules))
+    h = spark.createDataFrame([("G", "T", "P", D(1970, 1, 1), D(9999, 12, 31))],
+                              "product_group string, product_type string, product_name string, valid_from date, valid_to date")
+    mart = C.order_mart(lc, h, flat, bonus)
+    text = export_order_mart_csv(spark, mart, str(tmp_path / "export"))
+    assert text.columns == mart.columns
+    back = load_typed(text, mart.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
