@@ -49,7 +49,8 @@ def number_rows(
     without putting a partition into one task.
 
     Rows are range-partitioned on ``partition_by + order_by``, so a large
-    group is spread over consecutive tasks. Each row gets its position in its
+    group is spread over consecutive tasks (adaptive execution may merge
+    small neighbouring ranges, which keeps the order). Each row gets its position in its
     task; a small table of per-task, per-group counts (at most tasks + groups
     rows) gives each task's offset within its group. The sorted input is
     checkpointed so both passes see the same split even if a task is
@@ -61,9 +62,9 @@ def number_rows(
 
     checkpoint_root(spark)
     keys = list(partition_by) + list(order_by)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     placed = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("__task", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())

@@ -27,10 +27,6 @@ from salesledger.sources.raw import Raw
 from salesledger.sources.tables import is_complete, write_table
 
 
-def _write_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Warehouse:
     """Lazily built tables of one build over the raw tables in ``raw_dir``.
 
@@ -70,7 +66,7 @@ class Warehouse:
         if partition_by:
             cols = df.columns
             parts = df.withColumn("creation_month", month_start("creation_date"))
-            parts = parts.repartitionByRange(_write_tasks(self.spark), "creation_date")
+            parts = parts.repartitionByRange("creation_date")
             return write_table(parts, f"{self.out_dir}/{name}", ["creation_month"]).select(*cols)
         return write_table(df, f"{self.out_dir}/{name}")
 
