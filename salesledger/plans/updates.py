@@ -163,8 +163,10 @@ def incremental_order_update(
             fresh = join_on_key(lc, newest, ["order_id"]).where(F.col("__newest") >= F.lit(lc_bound)).drop("__newest")
         lifecycle = state.write_version("lifecycle", i, upsert(kept, fresh, ["order_id"]))
 
-        staged_max = _max_date(staged, "creation_date")
-        lifecycle_max = _max_date(lifecycle, "creation_date")
+        newest = staged.agg(F.max("creation_date").alias("s")).crossJoin(
+            lifecycle.agg(F.max("creation_date").alias("l"))
+        ).first()
+        staged_max, lifecycle_max = newest["s"], newest["l"]
         state.commit(i, t, {"staged_max": staged_max, "lifecycle_max": lifecycle_max})
     last = len(loads) - 1
     if staging_only:
