@@ -70,3 +70,15 @@ COMMISSION_ROLLUP_SQL = chain(ROLLUP, *MART_STEPS)
 VOLUME_NPS_CORRELATION_SQL = chain(
     CORRELATION, *MART_STEPS, *[s for s in NPS_STEPS if s[0] not in dict(MART_STEPS)]
 )
+
+MISSING_RATE_MONTHS_SQL = """
+WITH r AS (
+  SELECT CAST(load_result->>'date' AS DATE) AS d, TRY_CAST(load_result->'rates'->>'USD' AS DOUBLE) AS x FROM exchange_rates
+), span AS (SELECT min(d) AS lo, max(d) AS hi FROM r),
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end
+  FROM span, range(CAST(date_trunc('month', lo) AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m)
+)
+SELECT month_end FROM months
+WHERE month_end NOT IN (SELECT last_day(d) FROM r WHERE x IS NOT NULL AND d IS NOT NULL)
+ORDER BY month_end"""

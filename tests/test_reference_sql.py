@@ -56,6 +56,7 @@ PAIRS = {
     "orphan_references": KS.ORPHAN_REFERENCES_SQL,
     "overlapping_rules": KS.OVERLAPPING_RULES_SQL,
     "late_event_report": KS.LATE_EVENT_REPORT_SQL,
+    "missing_rate_months": QS.MISSING_RATE_MONTHS_SQL,
 }
 
 ODD_CORE = ["stage_order_events", "clean_ratings", "order_lifecycle", "volume_bonus", "order_commission_mart", "nps_mart",
