@@ -82,3 +82,23 @@ def test_resumed_build_reads_finished_tables(spark, tmp_path):
     again = Warehouse(spark, raw, out, resume=True)
     assert_same_rows(rows_of_spark(again.order_mart), first)
     assert_same_rows(rows_of_spark(again.lifecycle), rows_of_spark(jobs.order_lifecycle(spark, raw)))
+
+
+def test_daily_orders_wide_matches_brute_force(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from salesledger.plans import reports as Q
+
+    raw = data_dir("sf0.001")
+    mart = Warehouse(spark, raw).order_mart
+    lo, hi = dt.date(2022, 1, 1), dt.date(2023, 12, 31)
+    wide = Q.daily_orders_wide(mart, lo, hi).collect()
+    rows = mart.select("creation_date", "product_name").collect()
+    counts = Counter((r.creation_date, r.product_name) for r in rows if lo <= r.creation_date <= hi and r.product_name is not None)
+    products = {p for _, p in counts}
+    assert len(wide) == (hi - lo).days + 1
+    assert set(wide[0].asDict()) == {"calendar_date"} | products
+    for row in wide:
+        for p in products:
+            assert row[p] == counts.get((row.calendar_date, p))
