@@ -186,3 +186,17 @@ def test_add_audit_columns_continue_ids(spark):
     out = add_audit_columns(df, ["v"], 41, dt.datetime(2024, 7, 8, 3, 0)).collect()
     assert sorted((r._id, r.v) for r in out) == [(42, "a"), (43, "b"), (44, "c")]
     assert {r._added_on for r in out} == {dt.datetime(2024, 7, 8, 3, 0)}
+
+
+def test_month_ends_and_calendar(spark):
+    from salesledger.functions import calendar, month_ends
+
+    year = [r.month_end for r in month_ends(spark, D(2023, 1, 1), D(2023, 12, 31)).collect()]
+    assert year[0] == D(2023, 1, 31) and year[-1] == D(2023, 12, 31) and len(year) == 12
+    assert [r.month_end for r in month_ends(spark, D(2023, 1, 1), D(2023, 1, 31)).collect()] == [D(2023, 1, 31)]
+    assert [r.month_end for r in month_ends(spark, D(2023, 1, 15), D(2023, 2, 1)).collect()] == [D(2023, 1, 31), D(2023, 2, 28)]
+    days = {r.calendar_date: r for r in calendar(spark, D(2022, 12, 31), D(2023, 1, 2)).collect()}
+    sat = days[D(2022, 12, 31)]
+    assert (sat.calendar_day_name, sat.is_weekend, sat.calendar_week, sat.calendar_year, sat.calendar_quarter) == ("Saturday", True, 52, 2022, 4)
+    mon = days[D(2023, 1, 2)]
+    assert (mon.calendar_day_name, mon.is_weekend, mon.calendar_week) == ("Monday", False, 1)
