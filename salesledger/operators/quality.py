@@ -8,11 +8,9 @@ look at many columns scan the table once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesledger.operators.joins import join_on_key
 
@@ -94,21 +92,3 @@ def check_proportion(df: DataFrame, predicate: Column, threshold: float) -> Data
         F.count(F.lit(1)).alias("total"),
     ).withColumn("share", F.try_divide(F.col("matching").cast("double"), F.col("total").cast("double")))
     return agg.where((F.col("total") > 0) & ~(F.col("share") > F.lit(threshold)))
-
-
-def schema_violations(df: DataFrame, expected: T.StructType) -> list[str]:
-    """Names of columns whose name, order or type differ from ``expected``."""
-    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-    return [] if got == want else [n for n, _ in want if (n, dict(want)[n]) not in got] or ["<order>"]
-
-
-@dataclass
-class Check:
-    """A named check: a function returning violating rows, with a severity."""
-
-    name: str
-    run: object
-    severity: str = "error"
-    count_rows: bool = True
-    tags: dict = field(default_factory=dict)
