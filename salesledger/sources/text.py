@@ -149,12 +149,16 @@ def read_json_documents(spark: SparkSession, path: str, layout: str) -> DataFram
         docs = F.from_json(F.col("value"), T.ArrayType(T.StringType()), {"mode": "FAILFAST"})
         items = files.select("file", F.posexplode(docs).alias("pos", "document"))
     elif layout == "lines":
-        lines = F.split(F.regexp_replace(F.col("value"), "\r?\n$", ""), "\r?\n")
-        items = files.select("file", F.posexplode(lines).alias("pos", "document")).where(F.trim("document") != "")
+        lines = F.split(F.col("value"), "\r?\n")
+        docs = F.filter(lines, lambda line: F.trim(line) != "")
+        items = files.select("file", F.posexplode(docs).alias("pos", "document"))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    checked = items.where(F.parse_json("document").isNotNull())
-    return checked.select("file", (F.col("pos") + 1).cast("bigint").alias("position"), "document")
+    doc = F.col("document")
+    valid = F.when(
+        doc.isNotNull() & F.try_parse_json(doc).isNull(), F.raise_error(F.lit("malformed JSON document"))
+    ).otherwise(doc)
+    return items.select("file", (F.col("pos") + 1).cast("bigint").alias("position"), valid.alias("document"))
 
 
 def write_json_lines(docs: DataFrame, path: str, doc_col: str = "document") -> None:

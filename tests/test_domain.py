@@ -234,3 +234,16 @@ def test_mart_csv_export_reads_back_to_the_mart(spark, tmp_path):
     assert text.columns == mart.columns
     back = load_typed(text, mart.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
+
+
+def test_json_documents_lines_skip_blank_lines_before_numbering(spark, tmp_path):
+    from salesledger.sources.text import read_json_documents
+
+    path = tmp_path / "docs"
+    path.mkdir()
+    (path / "part-0.json").write_text('{"a": 1}\n\n{"a": "2"}\n')
+    got = [(r.position, r.document) for r in read_json_documents(spark, str(path), "lines").orderBy("position").collect()]
+    assert got == [(1, '{"a": 1}'), (2, '{"a": "2"}')]
+    (path / "part-0.json").write_text('{"a": 1}\n{"a": \n')
+    with pytest.raises(Exception):
+        read_json_documents(spark, str(path), "lines").collect()
