@@ -52,12 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="salesledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the calling process found it.
+
+    That works where both share a machine (a local master). On a cluster,
+    install the library on the executors or ship it with ``--py-files``.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        spark.sparkContext.environment.setdefault("PYTHONPATH", home)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
