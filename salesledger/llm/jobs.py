@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.llm import bpe, decontamination, exact_dedup, language, secret_scan, substring_dedup
+from salesledger.llm import bpe, decontamination, exact_dedup, language, ngram_join, secret_scan, substring_dedup
 from salesledger.session import let_workers_import
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     let_workers_import(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -24,12 +24,12 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of equal texts and whether it stays."""
-    return exact_dedup.group_copies(_table(spark, tables_dir, "documents"))
+    return exact_dedup.group_copies(table(spark, tables_dir, "documents"))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document, as counts and as spans ``kind:start:end``."""
-    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
     base = [r.kind for r in secret_scan.BASE_RULES]
 
     def listed(spans: Column) -> Column:
@@ -46,7 +46,7 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in each document."""
-    docs, benchmark = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    docs, benchmark = (table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     found = decontamination.find_leaks(docs, benchmark)
 
     @F.pandas_udf("long")
@@ -66,13 +66,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document after passages from earlier documents are cut out."""
-    kept = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    kept = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token ids, and the text decoded from them, as digests."""
-    encoded = bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+    encoded = bpe.encode_documents(table(spark, tables_dir, "documents"), tokenizer_file())
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -85,7 +85,44 @@ def held_out() -> Column:
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of each document, learned from three quarters of the labelled ones."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = table(spark, tables_dir, "documents")
     profiles = language.learn_profiles(docs.where(~held_out()))
     found = language.identify(docs, profiles)
     return found.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with the group of texts that share nine tenths of their three-word runs."""
+    return ngram_join.group_similar(table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose language can be told; those without letters go."""
+    let_workers_import(spark)
+    found = language.language_of(F.col("text"), language.learn_profiles(docs))
+    return docs.where(found["lang_pred"] != language.UNKNOWN)
+
+
+def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of equal texts."""
+    return exact_dedup.drop_copies(docs)
+
+
+def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id."""
+    let_workers_import(spark)
+    others = ngram_join.group_similar(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_texts_without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without a benchmark passage."""
+    found = decontamination.find_leaks(docs, table(spark, tables_dir, "benchmark"))
+    leaked = found.where(F.size("leaked_words") > 0).select("doc_id")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+
+
+def tokens_of_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Each document's token ids."""
+    let_workers_import(spark)
+    return bpe.encode_documents(docs, tokenizer_file())
