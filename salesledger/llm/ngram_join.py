@@ -150,8 +150,10 @@ def group_similar(
     equal = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")).where("first_id is not null")
     nodes = described.join(equal.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     postings = nodes.select("doc_id", "n", "parts", F.posexplode("prefix").alias("place", "ngram"))
-    shared = postings.groupBy("ngram").agg(F.count("*").alias("holders")).where("holders > 1").select("ngram")
-    postings = stored(postings.join(shared, "ngram"), "shared-ngrams")
+    same = (F.col("p.ngram") == F.col("q.ngram")) & (F.col("p.doc_id") != F.col("q.doc_id"))
+    # Only postings with a possible partner go on; the pairs themselves aren't listed yet.
+    postings = postings.alias("p").join(postings.alias("q"), same & _can_link("p", "q", percent), "left_semi")
+    postings = stored(postings, "shared-ngrams")
     sets = stored(_whole_sets(docs.join(postings.select("doc_id").distinct(), "doc_id"), size), "ngram-sets")
 
     # Of an n-gram's holders the one with the fewest rarer n-grams is closest to what they have in common.
