@@ -27,6 +27,8 @@ from salesledger.llm.tables import column, stored
 SIZE, PERCENT = 5, 80
 #: Word counts are kept by this many groups of words; rare words are told from common ones by them.
 COUNTERS = 1 << 16
+#: Parts into which hashes divide a set for the suffix filter of a pair.
+PARTS = 256
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -94,12 +96,16 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Each document's set, and how many n-grams are in each of its ``PARTS`` parts."""
+
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(_shingles(_words(text), size)).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shingles": found})
+            found = [np.unique(_shingles(_words(text), size)) for text in batch["text"]]
+            parts = [np.bincount((s % PARTS).astype(np.int64), minlength=PARTS).astype(np.int32) for s in found]
+            found = [s.view(np.int64) for s in found]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "part_sizes": parts, "shingles": found})
 
-    return docs.mapInPandas(each, "doc_id long, shingles array<long>")
+    return docs.mapInPandas(each, "doc_id long, part_sizes array<int>, shingles array<long>")
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
@@ -126,9 +132,19 @@ def _can_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+
+    def with_both(pairs: DataFrame, name: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col(name).alias(f"of_{side}")), side)
+        return pairs
+
+    # What parts differ by in size is in one of the sets only. This much smaller table settles most pairs.
+    sized = with_both(pairs, "part_sizes")
+    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda a, b: F.abs(a - b)), F.lit(0), lambda sum_, gap: sum_ + gap)
+    total = F.aggregate(F.zip_with("of_a", "of_b", lambda a, b: a + b), F.lit(0), lambda sum_, n: sum_ + n)
+    sized = sized.where((100 + percent) * (total - apart) >= 2 * percent * total).select("a", "b")
+    shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+    return with_both(sized, "shingles").where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
 def group_similar(
