@@ -30,7 +30,7 @@ WORDS = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Entries that a task keeps of words and arcs that it has met; beyond them it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Words with more characters are encoded each time.
 LONG = 64
 
@@ -58,18 +58,24 @@ class Remembered(dict):
         return found
 
 
+def arc_labels(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes that each token stands for."""
+    spec, letters = json.loads(tokenizer_json), _byte_letters()
+    labels = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+    return labels | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class MergeAutomaton:
     """The automaton of one tokenizer file; see the module's text."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        model, letters = spec["model"], _byte_letters()
+        model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if model["type"] != "BPE" or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("only byte-level BPE with plain added tokens is supported")
-        self.labels: dict[int, bytes] = {i: bytes(letters[c] for c in t) for t, i in model["vocab"].items()}
-        self.ids = {label: i for i, label in self.labels.items()}
-        self.labels |= {i: t.encode() for t, i in self.special.items()}
+        self.labels = arc_labels(tokenizer_json)
+        self.ids = {self.labels[i]: i for i in model["vocab"].values()}
         #: The length of the longest token that begins with these three bytes.
         self.reach: dict[bytes, int] = {}
         for label in sorted((x for x in self.ids if len(x) > 2), key=len):
@@ -173,7 +179,7 @@ def decoded_text(ids: Column, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        label = _encoder(tokenizer_json).automaton.labels.__getitem__
+        label = arc_labels(tokenizer_json).__getitem__
         for rows in batches:
             yield rows.map(lambda ids: b"".join(map(label, memoryview(ids).cast("I"))).decode("utf-8", "replace"))
 
