@@ -5,8 +5,8 @@ documents are joined on a short prefix of their n-grams, rarest first. Length,
 positional and suffix filters then leave the pairs that are compared, each once.
 
 Documents with equal sets stand in for one another. A group of many near copies
-has too many pairs to list, so each document is first compared with one hub of
-its group; after that only pairs that no chain of links joins yet are compared.
+has too many pairs to list, so each document is first compared with a few hubs
+of its group; after that only pairs that no chain of links joins yet are compared.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from salesledger.llm.tables import column, stored
 SIZE, PERCENT = 5, 80
 #: Word counts are kept by this many groups of words; rare words are told from common ones by them.
 COUNTERS = 1 << 16
-#: Parts into which hashes divide a set for the suffix filter of a pair.
-PARTS = 256
+#: 64-bit words of the finer sketch that the suffix filter uses where few documents are left.
+SKETCH = 8
+#: Hubs of an n-gram: all its holders are compared with these first.
+HUBS = 8
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -45,6 +47,16 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
+def _sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Bits that tell for each part into which hashes divide a set whether its size is odd.
+
+    Each bit by which two sketches differ stands for an n-gram that only one of
+    the sets has.
+    """
+    sizes = np.bincount((shingles % (64 * words)).astype(np.int64), minlength=64 * words)
+    return np.packbits((sizes & 1).astype(np.uint8)).view(np.int64)
+
+
 def _word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each counter occur in all documents."""
 
@@ -63,11 +75,10 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each document its set's size and digest, its prefix and its parts.
+    """For each document its set's size, digest, sketch and prefix.
 
     ``prefix`` holds the rarest n-grams, at least one of which any set that is
-    similar enough also has in its prefix. ``parts`` packs the sizes, modulo
-    256, of eight parts into which hashes divide the set.
+    similar enough also has in its prefix.
     """
     rarity = docs.sparkSession.sparkContext.broadcast((np.log2(_word_counts(docs)) * 1024).astype(np.int64))
 
@@ -84,67 +95,55 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         n = len(keys)
         length = n - -(-percent * n // 100) + 1
         prefix = np.sort(np.partition(keys, length - 1)[:length])
-        parts = np.bincount((shingles % 8).astype(np.int64), minlength=8).astype(np.uint8)
-        return n, xxh3_128_digest(shingles.tobytes()), int(parts.view(np.int64)[0]), prefix.view(np.int64)
+        return n, xxh3_128_digest(shingles.tobytes()), int(_sketch(shingles, 1)[0]), prefix.view(np.int64)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = pd.DataFrame(map(describe, batch["text"]), columns=["n", "digest", "parts", "prefix"])
+            rows = pd.DataFrame(map(describe, batch["text"]), columns=["n", "digest", "sketch", "prefix"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), rows], axis=1)
 
-    return docs.mapInPandas(each, "doc_id long, n long, digest binary, parts long, prefix array<long>")
+    return docs.mapInPandas(each, "doc_id long, n long, digest binary, sketch long, prefix array<long>")
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's set, and how many n-grams are in each of its ``PARTS`` parts."""
-
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(_shingles(_words(text), size)) for text in batch["text"]]
-            parts = [np.bincount((s % PARTS).astype(np.int64), minlength=PARTS).astype(np.int32) for s in found]
-            found = [s.view(np.int64) for s in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "part_sizes": parts, "shingles": found})
+            sketches, found = [_sketch(s, SKETCH) for s in found], [s.view(np.int64) for s in found]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "finer": sketches, "shingles": found})
 
-    return docs.mapInPandas(each, "doc_id long, part_sizes array<int>, shingles array<long>")
+    return docs.mapInPandas(each, "doc_id long, finer array<long>, shingles array<long>")
 
 
-def _can_link(a: str, b: str, percent: int) -> Column:
+def _can_link(a: str, b: str, percent: int, sketch: tuple[str, ...]) -> Column:
     """Whether two postings of the same n-gram leave room for the similarity."""
-
-    def col(side: str, name: str) -> Column:
-        return F.col(f"{side}.{name}")
-
-    n_a, n_b = col(a, "n"), col(b, "n")
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     lengths = (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
     # Similar sets share at least percent / (100 + percent) of the sum of their sizes.
     needed = percent * (n_a + n_b)
-    after = F.least(n_a - col(a, "place"), n_b - col(b, "place"))
+    after = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
     positions = (100 + percent) * after >= needed
-    # Parts of different sizes hold n-grams that only one of the sets has.
-    apart = F.lit(0)
-    for part in range(8):
-        size_a, size_b = (F.shiftright(col(x, "parts"), 8 * part).bitwiseAND(255) for x in (a, b))
-        gap = F.abs(size_a - size_b)
-        apart = apart + F.least(gap, 256 - gap)
+    apart = F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in sketch))
     suffixes = (100 + percent) * (n_a + n_b - apart) >= 2 * needed
     return lengths & positions & suffixes
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar enough."""
+def _pairs(
+    some: DataFrame, others: DataFrame, percent: int, sketch: tuple[str, ...], also: Column | None = None
+) -> DataFrame:
+    """Each pair (a, b) of documents once that share an n-gram and pass the filters."""
+    a, b = F.col("p.doc_id"), F.col("q.doc_id")
+    met = (F.col("p.ngram") == F.col("q.ngram")) & (a != b) & _can_link("p", "q", percent, sketch)
+    pairs = some.alias("p").join(others.alias("q"), met if also is None else met & also)
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
-    def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col(name).alias(f"of_{side}")), side)
-        return pairs
 
-    # What parts differ by in size is in one of the sets only. This much smaller table settles most pairs.
-    sized = with_both(pairs, "part_sizes")
-    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda a, b: F.abs(a - b)), F.lit(0), lambda sum_, gap: sum_ + gap)
-    total = F.aggregate(F.zip_with("of_a", "of_b", lambda a, b: a + b), F.lit(0), lambda sum_, n: sum_ + n)
-    sized = sized.where((100 + percent) * (total - apart) >= 2 * percent * total).select("a", "b")
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets are similar enough."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    return with_both(sized, "shingles").where((100 + percent) * shared >= percent * sizes).select("a", "b")
+    return pairs.where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
 def group_similar(
@@ -165,34 +164,28 @@ def group_similar(
     described = stored(_sets(docs, size, percent), "ngram-prefixes")
     equal = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")).where("first_id is not null")
     nodes = described.join(equal.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    postings = nodes.select("doc_id", "n", "parts", F.posexplode("prefix").alias("place", "ngram"))
+    postings = nodes.select("doc_id", "n", "sketch", F.posexplode("prefix").alias("place", "ngram"))
     same = (F.col("p.ngram") == F.col("q.ngram")) & (F.col("p.doc_id") != F.col("q.doc_id"))
     # Only postings with a possible partner go on; the pairs themselves aren't listed yet.
-    postings = postings.alias("p").join(postings.alias("q"), same & _can_link("p", "q", percent), "left_semi")
+    postings = postings.alias("p").join(postings.alias("q"), same & _can_link("p", "q", percent, ("sketch",)), "left_semi")
     postings = stored(postings, "shared-ngrams")
     sets = stored(_whole_sets(docs.join(postings.select("doc_id").distinct(), "doc_id"), size), "ngram-sets")
 
-    # Of an n-gram's holders the one with the fewest rarer n-grams is closest to what they have in common.
-    hub = F.min(F.struct("place", "n", "doc_id", "parts")).alias("hub")
-    hubs = postings.groupBy("ngram").agg(hub).select("ngram", "hub.*")
-    near_hub = postings.alias("p").join(hubs.alias("h"), F.col("p.ngram") == F.col("h.ngram"))
-    near_hub = near_hub.where((F.col("p.doc_id") != F.col("h.doc_id")) & _can_link("p", "h", percent))
-    one_hub = near_hub.groupBy(F.col("p.doc_id").alias("a")).agg(F.min(F.struct("h.place", "h.doc_id")).alias("hub"))
-    links = stored(_verified(one_hub.select("a", F.col("hub.doc_id").alias("b")), sets, percent), "hub-links")
+    postings = stored(postings.drop("sketch").join(sets.select("doc_id", "finer"), "doc_id"), "sketched-ngrams")
+    finer = tuple(f"finer[{n}]" for n in range(SKETCH))
+
+    # Of an n-gram's holders those with the fewest rarer n-grams are closest to what all have in common.
+    hub = F.min(F.struct("place", "n", "doc_id", "finer")).alias("hub")
+    hubs = postings.groupBy("ngram", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(hub).select("ngram", "hub.*")
+    links = stored(_verified(_pairs(postings, hubs, percent, finer), sets, percent), "hub-links")
 
     joined_by = connected(links).toDF("doc_id", "component")
     placed = postings.join(joined_by, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = stored(placed, "placed-ngrams")
     main = placed.groupBy("ngram").agg(F.min(F.struct("place", "n", "doc_id", "component")).alias("hub"))
     outside = placed.join(main.select("ngram", F.col("hub.component").alias("main")), "ngram").where("component != main")
-    pairs = outside.alias("p").join(
-        placed.alias("q"),
-        (F.col("p.ngram") == F.col("q.ngram"))
-        & (F.col("p.component") != F.col("q.component"))
-        & _can_link("p", "q", percent),
-    )
-    a, b = F.col("p.doc_id"), F.col("q.doc_id")
-    pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    unlinked = F.col("p.component") != F.col("q.component")
+    pairs = _pairs(outside, placed, percent, finer, unlinked)
     groups = connected(links.union(_verified(pairs, sets, percent)))
 
     class_of = equal.join(groups.toDF("first_id", "component"), "first_id", "left")
