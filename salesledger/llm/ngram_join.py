@@ -115,6 +115,11 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(each, "doc_id long, finer array<long>, shingles array<long>")
 
 
+def _apart(a: str, b: str, sketch: tuple[str, ...]) -> Column:
+    """At least so many n-grams are in only one of the sets."""
+    return F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in sketch))
+
+
 def _can_link(a: str, b: str, percent: int, sketch: tuple[str, ...]) -> Column:
     """Whether two postings of the same n-gram leave room for the similarity."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -123,19 +128,21 @@ def _can_link(a: str, b: str, percent: int, sketch: tuple[str, ...]) -> Column:
     needed = percent * (n_a + n_b)
     after = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
     positions = (100 + percent) * after >= needed
-    apart = F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in sketch))
-    suffixes = (100 + percent) * (n_a + n_b - apart) >= 2 * needed
+    suffixes = (100 + percent) * (n_a + n_b - _apart(a, b, sketch)) >= 2 * needed
     return lengths & positions & suffixes
 
 
-def _pairs(
-    some: DataFrame, others: DataFrame, percent: int, sketch: tuple[str, ...], also: Column | None = None
-) -> DataFrame:
-    """Each pair (a, b) of documents once that share an n-gram and pass the filters."""
-    a, b = F.col("p.doc_id"), F.col("q.doc_id")
-    met = (F.col("p.ngram") == F.col("q.ngram")) & (a != b) & _can_link("p", "q", percent, sketch)
-    pairs = some.alias("p").join(others.alias("q"), met if also is None else met & also)
-    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+def _met(percent: int, sketch: tuple[str, ...]) -> Column:
+    """Whether postings p and q are of one n-gram in two documents and pass the filters."""
+    same = (F.col("p.ngram") == F.col("q.ngram")) & (F.col("p.doc_id") != F.col("q.doc_id"))
+    return same & _can_link("p", "q", percent, sketch)
+
+
+def _closest(postings: DataFrame, hubs: DataFrame, percent: int, sketch: tuple[str, ...]) -> DataFrame:
+    """Each document (a) with the hub (b) of its n-grams whose sketch differs least."""
+    near = postings.alias("p").join(hubs.alias("q"), _met(percent, sketch))
+    best = F.min(F.struct(_apart("p", "q", sketch), "q.doc_id")).alias("best")
+    return near.groupBy(F.col("p.doc_id").alias("a")).agg(best).select("a", F.col("best.doc_id").alias("b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -165,9 +172,8 @@ def group_similar(
     equal = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")).where("first_id is not null")
     nodes = described.join(equal.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
     postings = nodes.select("doc_id", "n", "sketch", F.posexplode("prefix").alias("place", "ngram"))
-    same = (F.col("p.ngram") == F.col("q.ngram")) & (F.col("p.doc_id") != F.col("q.doc_id"))
     # Only postings with a possible partner go on; the pairs themselves aren't listed yet.
-    postings = postings.alias("p").join(postings.alias("q"), same & _can_link("p", "q", percent, ("sketch",)), "left_semi")
+    postings = postings.alias("p").join(postings.alias("q"), _met(percent, ("sketch",)), "left_semi")
     postings = stored(postings, "shared-ngrams")
     sets = stored(_whole_sets(docs.join(postings.select("doc_id").distinct(), "doc_id"), size), "ngram-sets")
 
@@ -177,7 +183,7 @@ def group_similar(
     # Of an n-gram's holders those with the fewest rarer n-grams are closest to what all have in common.
     hub = F.min(F.struct("place", "n", "doc_id", "finer")).alias("hub")
     hubs = postings.groupBy("ngram", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(hub).select("ngram", "hub.*")
-    links = stored(_verified(_pairs(postings, hubs, percent, finer), sets, percent), "hub-links")
+    links = stored(_verified(_closest(postings, hubs, percent, finer), sets, percent), "hub-links")
 
     joined_by = connected(links).toDF("doc_id", "component")
     placed = postings.join(joined_by, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -185,7 +191,9 @@ def group_similar(
     main = placed.groupBy("ngram").agg(F.min(F.struct("place", "n", "doc_id", "component")).alias("hub"))
     outside = placed.join(main.select("ngram", F.col("hub.component").alias("main")), "ngram").where("component != main")
     unlinked = F.col("p.component") != F.col("q.component")
-    pairs = _pairs(outside, placed, percent, finer, unlinked)
+    pairs = outside.alias("p").join(placed.alias("q"), _met(percent, finer) & unlinked)
+    a, b = F.col("p.doc_id"), F.col("q.doc_id")
+    pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
     groups = connected(links.union(_verified(pairs, sets, percent)))
 
     class_of = equal.join(groups.toDF("first_id", "component"), "first_id", "left")
