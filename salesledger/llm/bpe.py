@@ -19,8 +19,7 @@ from functools import lru_cache
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from salesledger.llm.tables import column
 
@@ -33,6 +32,8 @@ WORDS = (
 REMEMBERED = 200_000
 #: Words with more characters are encoded each time.
 LONG = 64
+#: Documents whose ids a task holds at once.
+ROWS = 200
 
 
 def _byte_letters() -> dict[str, int]:
@@ -58,9 +59,9 @@ class Remembered(dict):
         return found
 
 
-def arc_labels(tokenizer_json: str) -> dict[int, bytes]:
+def _arc_labels(spec: dict) -> dict[int, bytes]:
     """The bytes that each token stands for."""
-    spec, letters = json.loads(tokenizer_json), _byte_letters()
+    letters = _byte_letters()
     labels = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
     return labels | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
@@ -74,7 +75,7 @@ class MergeAutomaton:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if model["type"] != "BPE" or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("only byte-level BPE with plain added tokens is supported")
-        self.labels = arc_labels(tokenizer_json)
+        self.labels = _arc_labels(spec)
         self.ids = {self.labels[i]: i for i in model["vocab"].values()}
         #: The length of the longest token that begins with these three bytes.
         self.reach: dict[bytes, int] = {}
@@ -162,41 +163,32 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(MergeAutomaton(tokenizer_json))
 
 
-def token_ids(text: Column, tokenizer_json: str) -> Column:
-    """The ids of ``text`` as binary: unsigned 32-bit integers, little-endian. Null counts as empty."""
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(tokenizer_json)
-        for texts in batches:
-            yield texts.map(encoder)
-
-    return encode(text)
-
-
-def decoded_text(ids: Column, tokenizer_json: str) -> Column:
-    """The text of ids written by :func:`token_ids`: the arcs' labels in order, as UTF-8."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        label = arc_labels(tokenizer_json).__getitem__
-        for rows in batches:
-            yield rows.map(lambda ids: b"".join(map(label, memoryview(ids).cast("I"))).decode("utf-8", "replace"))
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` for each row of ``docs``.
 
+    ``ids`` is binary: unsigned 32-bit integers, little-endian. ``decoded`` is
+    the text that these ids alone give: the arcs' labels in order, as UTF-8.
+
     Whole texts are encoded and decoded again. A null or empty text has no
     tokens and decodes to an empty text; repeated and null ids give a row for
     each input row; an empty table gives an empty result.
     """
-    ids = docs.select(column(id_col).alias("doc_id"), token_ids(column(text_col), tokenizer_json).alias("ids"))
-    return ids.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        decoded_text(F.col("ids"), tokenizer_json).alias("decoded"),
-    )
+    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(tokenizer_json)
+        label = encoder.automaton.labels.__getitem__
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.iloc[start : start + ROWS]
+                ids = [encoder(text) for text in part["text"]]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": part["doc_id"].to_numpy(),
+                        "n_tokens": [len(i) // 4 for i in ids],
+                        "ids": ids,
+                        "decoded": [b"".join(map(label, memoryview(i).cast("I"))).decode("utf-8", "replace") for i in ids],
+                    }
+                )
+
+    return rows.mapInPandas(encode, "doc_id long, n_tokens long, ids binary, decoded string")
