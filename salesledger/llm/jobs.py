@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.llm import bpe, decontamination, exact_dedup, language, ngram_join, secret_scan, substring_dedup
+from salesledger.llm import bpe, decontamination, exact_dedup, language, ngram_join, quality, secret_scan
+from salesledger.llm import substring_dedup, token_packing
 from salesledger.session import let_workers_import
 
 
@@ -22,6 +24,28 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
         return f.read()
 
 
+#: How the tokenizers of the rank files split a text into words.
+RANKS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences of one length."""
+    lines = map(str.split, tokenizer_file("byte_bpe_50k.tiktoken").splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    docs = table(spark, tables_dir, "documents")
+    return token_packing.pack_documents(docs, ranks, RANKS_PATTERN, end_of_text=len(ranks))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is good: of good quality and not toxic. Its source is the host, its language the path."""
+    docs = table(spark, tables_dir, "documents")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min(good).alias("good"))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.MOST_LABELLED)
+    weights = quality.learn_weights(docs.join(F.broadcast(labels), "doc_id").select("text", "good"))
+    return quality.judge(docs.select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path")), weights)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of equal texts and whether it stays."""
     return exact_dedup.group_copies(table(spark, tables_dir, "documents"))
