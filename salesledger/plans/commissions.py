@@ -198,8 +198,8 @@ def volume_bonus(lifecycle: DataFrame, counts: DataFrame, bonus: DataFrame) -> D
     confirmed = number_rows(
         numbered.where(F.col("is_confirmed")).select("order_id", *keys, "creation_date", "gross_rank"),
         keys, ["creation_date", "order_id"], "net_rank",
-    ).select("order_id", *keys, "gross_rank", "net_rank")
-    ranked = join_on_key(numbered, confirmed, ["order_id", *keys, "gross_rank"], "left")
+    ).select(*keys, "gross_rank", "net_rank")
+    ranked = join_on_key(numbered, confirmed, [*keys, "gross_rank"], "left")
     j = join_on_key(ranked, rules, keys, "inner", broadcast_right=row_count_at_most(rules, BROADCAST_ROW_LIMIT))
     gross = F.when(F.col("gross_rank") > F.col("target"), F.col("value")).otherwise(F.lit(0.0))
     net = F.when(

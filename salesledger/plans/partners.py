@@ -53,15 +53,19 @@ def partner_history_closed_form(staged_with_loads: DataFrame) -> DataFrame:
     A row opens a version exactly when its ``updated_on`` is later than every
     ``updated_on`` of earlier loads for its product (the open version always
     carries the greatest date seen so far). Equal to replaying
-    :func:`apply_partner_load` load by load.
+    :func:`apply_partner_load` load by load. Nothing is later than a first
+    version without a date, so that one stays.
     """
     per_load = staged_with_loads.groupBy("_added_on", "product_name").agg(
         F.max(F.struct("updated_on", "partner_name")).alias("b")
     ).select("_added_on", "product_name", F.col("b.updated_on").alias("updated_on"), F.col("b.partner_name").alias("partner_name"))
-    w = Window.partitionBy("product_name").orderBy("_added_on").rowsBetween(Window.unboundedPreceding, -1)
-    opened = per_load.withColumn("__prev_max", F.max("updated_on").over(w)).where(
-        F.col("__prev_max").isNull() | (F.col("updated_on") > F.col("__prev_max"))
-    )
+    loads = Window.partitionBy("product_name").orderBy("_added_on")
+    opened = per_load.select(
+        "*",
+        F.row_number().over(loads).alias("nth"),
+        F.first("updated_on").over(loads).alias("first_date"),
+        F.max("updated_on").over(loads.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
+    ).where((F.col("nth") == 1) | F.col("first_date").isNotNull() & (F.col("updated_on") > F.col("latest")))
     nxt = Window.partitionBy("product_name").orderBy("updated_on")
     hist = opened.select(
         "product_name", "partner_name", "updated_on",

@@ -47,10 +47,11 @@ def validate_rate_documents(raw: DataFrame) -> DataFrame:
     to EUR (``enum:base``); date is a string (``type:date``) holding a valid
     yyyy-MM-dd date (``format:date``); rates is an object (``type:rates``)
     with exactly the key USD (``rates.USD``), a number. A number given as
-    text breaks its type rule.
+    text breaks its type rule. A document that is no JSON object has no keys.
     """
     v = raw.select("_id", F.try_parse_json("load_result").alias("v"), "load_result")
-    doc_keys = F.json_object_keys("load_result")
+    no_keys = F.array().cast("array<string>")
+    doc_keys = F.when(_json_type(F.col("v")) == "object", F.json_object_keys("load_result")).otherwise(no_keys)
     rates_v = F.variant_get("v", "$.rates", "variant")
     rates_keys = F.when(_json_type(rates_v) == "object", F.json_object_keys(F.to_json(rates_v)))
 

@@ -80,14 +80,15 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
 
     Columns are picked by header name, ignoring case, and named in lower
     case. An unquoted empty field is NULL, a quoted empty field empty text.
-    Quoted fields may span lines. A malformed line fails the job.
+    Quoted fields may span lines. A malformed line fails the job, and so
+    does a file whose header differs from the others'.
     """
     header = csv_header(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
     df = (
         spark.read.schema(schema)
         .option("header", True)
-        .option("enforceSchema", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
         .option("emptyValue", _EMPTY_MARK)
