@@ -1,4 +1,4 @@
-"""Connected components of a table of links, by rounds of joins."""
+"""Connected components of links and roots of trees, by rounds of joins."""
 
 from __future__ import annotations
 
@@ -31,3 +31,17 @@ def connected(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return links.toDF("node", "component")
         links, before = stored(_towards_smallest(links), "links"), state
+
+
+def roots(parents: DataFrame) -> DataFrame:
+    """``node, root`` for every row of ``parents`` (node and parent, each node once): where its line of parents ends.
+
+    Each round doubles the steps taken and keeps one row per node. There must be no circles.
+    """
+    steps = parents.toDF("node", "root")
+    while True:
+        further = steps.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        ahead = steps.select("node", "root").join(further, "root", "left")
+        steps = stored(ahead.select("node", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        if steps.where("next is not null").isEmpty():
+            return steps.select("node", "root")

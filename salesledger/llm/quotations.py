@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.components import connected
+from salesledger.llm.components import roots
 from salesledger.llm.tables import column, stored
 
 #: The marks before a quoted line.
@@ -60,7 +60,7 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     found = parsed.where("quoted is not null").select("message_id", "quoted").join(originals, "quoted")
     parents = found.where("parent_id < message_id").groupBy("message_id").agg(F.min("parent_id").alias("parent_id"))
     parents = stored(parents, "replies")
-    conversations = connected(parents).toDF("message_id", "conversation_id")
+    conversations = roots(parents).toDF("message_id", "conversation_id")
     return (
         parsed.join(parents, "message_id", "left")
         .join(conversations, "message_id", "left")
