@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,17 @@ def connected(links: DataFrame) -> DataFrame:
 def roots(parents: DataFrame) -> DataFrame:
     """``node, root`` for every row of ``parents`` (node and parent, each node once): where its line of parents ends.
 
-    Each round doubles the steps taken and keeps one row per node. There must be no circles.
+    Each round doubles the steps taken, and only nodes that haven't reached the end go on to the next.
+    There must be no circles.
     """
-    steps = parents.toDF("node", "root")
+    moving, arrived = parents.toDF("node", "root").withColumn("done", F.lit(False)), []
     while True:
-        further = steps.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        ahead = steps.select("node", "root").join(further, "root", "left")
-        steps = stored(ahead.select("node", F.coalesce("next", "root").alias("root"), "next"), "roots")
-        if steps.where("next is not null").isEmpty():
-            return steps.select("node", "root")
+        further = reduce(DataFrame.union, [moving, *arrived]).toDF("root", "next", "next_done")
+        ahead = moving.select("node", "root").join(further, "root", "left")
+        # Without a row of its own the node reached so far is the root.
+        ahead = ahead.select("node", F.coalesce("next", "root").alias("root"), F.coalesce("next_done", F.lit(True)).alias("done"))
+        ahead = stored(ahead, "roots")
+        arrived.append(ahead.where("done"))
+        moving = ahead.where("not done")
+        if moving.isEmpty():
+            return reduce(DataFrame.union, arrived).select("node", "root")
