@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.hashing import word_hashes
+from salesledger.llm.tables import stored
 
 #: Labelled documents that the classifier learns from, chosen by their ids' hashes.
 MOST_LABELLED = 200_000
@@ -88,6 +89,8 @@ def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         "doc_id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"),
         evidence("text").alias("evidence"),
     ).withColumn("alone", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("evidence") + prior)))))
+    # Texts are read once: the corpus, host and path figures all start from the stored evidence.
+    scored = stored(scored, "text-evidence")
     paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("alone").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     corpus = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), _spread("host_good", "host_n")).first()
