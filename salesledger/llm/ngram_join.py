@@ -31,6 +31,8 @@ COUNTERS = 1 << 16
 SKETCH = 8
 #: Hubs of an n-gram: all its holders are compared with these first.
 HUBS = 8
+#: 64-bit words of the filter that keeps unneeded texts and sets out of shuffles, 2 MB in all.
+FILTER = 1 << 18
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -115,6 +117,18 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(each, "doc_id long, finer array<long>, shingles array<long>")
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id isn't in ``wanted``.
+
+    The filter has a fixed size and lets some others through, more of them the more ids
+    are wanted, so a join on doc_id has to follow.
+    """
+    spot = f"pmod(xxhash64(doc_id), {64 * FILTER})"
+    word, bit = F.expr(f"{spot} div 64"), F.expr(f"shiftleft(1L, cast({spot} % 64 as int))")
+    held = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(held), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _apart(a: str, b: str, sketch: tuple[str, ...]) -> Column:
     """At least so many n-grams are in only one of the sets."""
     return F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in sketch))
@@ -147,6 +161,8 @@ def _closest(postings: DataFrame, hubs: DataFrame, percent: int, sketch: tuple[s
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets are similar enough."""
+    pairs = stored(pairs, "possible-links")
+    sets = _likely(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
@@ -175,7 +191,8 @@ def group_similar(
     # Only postings with a possible partner go on; the pairs themselves aren't listed yet.
     postings = postings.alias("p").join(postings.alias("q"), _met(percent, ("sketch",)), "left_semi")
     postings = stored(postings, "shared-ngrams")
-    sets = stored(_whole_sets(docs.join(postings.select("doc_id").distinct(), "doc_id"), size), "ngram-sets")
+    met = postings.select("doc_id").distinct()
+    sets = stored(_whole_sets(_likely(docs, met).join(met, "doc_id"), size), "ngram-sets")
 
     postings = stored(postings.drop("sketch").join(sets.select("doc_id", "finer"), "doc_id"), "sketched-ngrams")
     finer = tuple(f"finer[{n}]" for n in range(SKETCH))
