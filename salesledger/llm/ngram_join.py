@@ -111,10 +111,17 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(_shingles(_words(text), size)) for text in batch["text"]]
-            sketches, found = [_sketch(s, SKETCH) for s in found], [s.view(np.int64) for s in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "finer": sketches, "shingles": found})
+            rows = {
+                "doc_id": batch["doc_id"].to_numpy(),
+                "n": [len(s) for s in found],
+                "finer": [_sketch(s, SKETCH) for s in found],
+                # A bit for each one or two n-grams. Twice as many words can be folded into these.
+                "finest": [_sketch(s, 1 << (len(s) // 128).bit_length()) for s in found],
+                "shingles": [s.view(np.int64) for s in found],
+            }
+            yield pd.DataFrame(rows)
 
-    return docs.mapInPandas(each, "doc_id long, finer array<long>, shingles array<long>")
+    return docs.mapInPandas(each, "doc_id long, n long, finer array<long>, finest array<long>, shingles array<long>")
 
 
 def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -159,9 +166,27 @@ def _closest(postings: DataFrame, hubs: DataFrame, percent: int, sketch: tuple[s
     return near.groupBy(F.col("p.doc_id").alias("a")).agg(best).select("a", F.col("best.doc_id").alias("b"))
 
 
+def _folded(sketch: str, other: str) -> str:
+    """``sketch`` with its halves put together if ``other`` has fewer words."""
+    half = f"size({sketch}) div 2"
+    halves = f"slice({sketch}, 1, {half}), slice({sketch}, {half} + 1, {half})"
+    return f"if(size({sketch}) > size({other}), zip_with({halves}, (x, y) -> x ^ y), {sketch})"
+
+
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that sketches as long as the sets need leave open, so that few whole sets are sent."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.struct("n", "finest").alias(f"of_{side}")), side)
+    a, b = _folded("of_a.finest", "of_b.finest"), _folded("of_b.finest", "of_a.finest")
+    apart = F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    sizes = F.col("of_a.n") + F.col("of_b.n")
+    # Sketches that still differ in length have no result and rule nothing out.
+    return pairs.where((100 + percent) * (sizes - F.coalesce(apart, F.lit(0))) >= 2 * percent * sizes).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets are similar enough."""
-    pairs = stored(pairs, "possible-links")
+    pairs = stored(_not_ruled_out(pairs, sets, percent), "possible-links")
     sets = _likely(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
