@@ -1,8 +1,10 @@
 """Conversations from messages that quote one another.
 
 Lines that begin with ``>`` quote an earlier message, ``> >`` one that it had
-quoted. Whole texts are compared by digests. Where several messages have the
-quoted text, what they had quoted themselves tells them apart. Following the replies gives the conversations.
+quoted. Texts are compared by digests of the whole, of paragraphs and of lines,
+so a reply finds its original also when it quotes only parts of it. Where
+several messages have the quoted words, what they had quoted themselves tells
+them apart. Following the replies gives the conversations.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ def _plain(text: Column) -> Column:
 
 
 def _parts(lines: Column, level: Column) -> Column:
-    """``is_line, key`` of the whole text at one quote level."""
+    """``is_line, key`` of the text at one quote level: of the whole, its paragraphs and its lines.
+
+    Lines of other levels part paragraphs. A whole text never has the key of a part.
+    """
     own = F.transform(lines, lambda x: F.when(x["level"] == level, x["plain"]).otherwise(""))
+    paragraphs = F.transform(F.split(F.array_join(own, "\n"), "\n\n+"), lambda x: F.trim(F.translate(x, "\n", " ")))
     whole = F.concat(F.lit("\n"), F.array_join(F.filter(own, lambda x: x != ""), " "))
 
     def keys(texts: Column, is_line: bool) -> Column:
         worded = F.array_except(texts, F.array(F.lit(""), F.lit("\n")))
         return F.transform(worded, lambda x: F.struct(F.lit(is_line).alias("is_line"), F.unhex(F.md5(x)).alias("key")))
 
-    return keys(F.array(whole), False)
+    return F.concat(keys(F.array_except(F.concat(F.array(whole), paragraphs), own), False), keys(own, True))
 
 
 def _quoted(parts: DataFrame) -> DataFrame:
@@ -51,7 +57,6 @@ def _quoted(parts: DataFrame) -> DataFrame:
     # A line that several messages have, such as a greeting, says nothing when lines quoted with it are in none.
     levels = levels.where("best is not null and not (best.is_line and best.rarity < -1 and gaps)")
     found = levels.groupBy("message_id").agg(F.sort_array(F.collect_list(F.struct("level", "best"))).alias("found"))
-    found = found.where("found[0].level = 1")
     nearest, deeper = (F.get("found", F.lit(i))["best"] for i in (0, 1))
     return found.select(
         "message_id", nearest["key"].alias("key"), (-nearest["rarity"]).alias("n"),
@@ -89,8 +94,10 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     smallest id that replies lead to. Sorted by conversation, depth and id,
     messages stand in the order of replies.
 
-    Ids grow with time: a reply has a larger id than its original. Of
-    several messages with the quoted text the latest before the reply is taken,
+    Ids grow with time: a reply has a larger id than its original. A quote is
+    known by a whole text, paragraph or line that it keeps, and the rarest of
+    them decides. The shallowest level with a known passage gives the parent. Of
+    several messages with that passage the latest before the reply is taken,
     first among those that quote what the reply quotes one level deeper. A null
     text counts as empty, a message without an id links with nothing, and an
     empty table gives an empty result.
