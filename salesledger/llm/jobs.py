@@ -121,9 +121,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters go."""
+    """Documents whose language can be told; those without letters go.
+
+    When no document has a language to learn from, all with letters stay.
+    """
     let_workers_import(spark)
-    found = language.language_of(F.col("text"), language.learn_profiles(docs))
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(F.col("text"), profiles)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 
