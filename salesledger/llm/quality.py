@@ -23,8 +23,10 @@ from salesledger.llm.tables import stored
 MOST_LABELLED = 200_000
 #: Counters that words and word shapes share.
 FEATURES = 1 << 18
-#: Features count if the classes differ by so many standard errors.
-SIGNIFICANT = 4.0
+#: How much weights may be shrunk; see :func:`_weights`.
+STRENGTHS = [4.0, 8.0, 16.0, 32.0, 64.0, 128.0, 256.0]
+#: One labelled text in so many is held out to choose among them.
+PARTS = 5
 
 _SHAPES = [(re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[0-9]+"), b"0")]
 
@@ -41,29 +43,58 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(word_hashes([*plain, *shapes]) % FEATURES).astype(np.int64)
 
 
+def _weights(seen: np.ndarray, strength: float) -> np.ndarray:
+    """Log odds from the bad and good texts that have each feature.
+
+    A weight is shrunk towards zero by how little its counts say: to one half
+    where their likelihood ratio statistic against no leaning is ``strength``.
+    """
+    total = seen[:, FEATURES:] + 1
+    share = seen / total + 1 / total.sum()
+    weights = np.log(share[1] / share[0])
+    expected = seen.sum(axis=0) * total / total.sum()
+    told = 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0).clip(0)
+    weights *= told**4 / (told**4 + strength**4)
+    weights[FEATURES] = np.log(total[1, 0] / total[0, 0])
+    return weights
+
+
 def learn_weights(labelled: DataFrame) -> np.ndarray:
-    """Log odds that each feature adds, from columns ``text`` and ``good`` (boolean); the last entry is the prior's."""
+    """Log odds that each feature adds, from columns ``text`` and ``good`` (boolean); the last entry is the prior's.
+
+    One text in ``PARTS`` is first held out, to choose how much weights are
+    shrunk; the weights then come from all texts.
+    """
+    labelled = labelled.dropna(subset=["good"]).withColumn("held", F.crc32(F.coalesce("text", F.lit(""))) % PARTS == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, FEATURES + 1), dtype=np.int64)
+        seen = np.zeros((2, 2, FEATURES + 1), dtype=np.int64)
+        for batch in batches:
+            for text, good, held in zip(batch["text"], batch["good"], batch["held"]):
+                seen[int(held), int(good), features(text)] += 1
+                seen[int(held), int(good), FEATURES] += 1
+        for held in (0, 1):
+            used = np.flatnonzero(seen[held].any(axis=0))
+            yield pd.DataFrame({"held": held, "feature": used, "bad": seen[held, 0, used], "good": seen[held, 1, used]})
+
+    counted = labelled.mapInPandas(count, "held long, feature long, bad long, good long")
+    sums = counted.groupBy("held", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    seen = np.zeros((2, 2, FEATURES + 1))
+    for held, own in sums.groupby("held"):
+        seen[held][:, own["feature"]] = own[["bad", "good"]].to_numpy().T
+    shared = labelled.sparkSession.sparkContext.broadcast(np.array([_weights(seen[0], s) for s in STRENGTHS]))
+
+    def misjudge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loss = np.zeros(len(STRENGTHS))
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
-                seen[int(good), features(text)] += 1
-                seen[int(good), FEATURES] += 1
-        used = np.flatnonzero(seen.any(axis=0))
-        yield pd.DataFrame({"feature": used, "bad": seen[0, used], "good": seen[1, used]})
-
-    counted = labelled.dropna(subset=["good"]).mapInPandas(count, "feature long, bad long, good long")
-    sums = counted.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
-    seen = np.zeros((2, FEATURES + 1))
-    seen[:, sums["feature"]] = sums[["bad", "good"]].to_numpy().T
-    total = seen[:, FEATURES:] + 2
-    share = (seen + 1) / total
-    error = np.sqrt((share * (1 - share) / total).clip(1e-12).sum(axis=0))
-    weights = np.log(share[1] / share[0])
-    weights[np.abs(share[1] - share[0]) < SIGNIFICANT * error] = 0
-    weights[FEATURES] = np.log(total[1, 0] / total[0, 0])
-    return weights
+                odds = shared.value[:, features(text)].sum(axis=1) + shared.value[:, FEATURES]
+                loss += np.logaddexp(0, -odds if good else odds)
+        yield pd.DataFrame({"strength": STRENGTHS, "loss": loss})
+
+    losses = labelled.where("held").mapInPandas(misjudge, "strength double, loss double").groupBy("strength").agg(F.sum("loss").alias("loss"))
+    best = min(losses.collect(), key=lambda r: (r.loss, r.strength), default=None)
+    return _weights(seen.sum(axis=0), best.strength if best else STRENGTHS[0])
 
 
 def _log_odds(share: Column) -> Column:
