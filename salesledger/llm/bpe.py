@@ -59,7 +59,7 @@ class Remembered(dict):
         return found
 
 
-def _arc_labels(spec: dict) -> dict[int, bytes]:
+def arc_labels(spec: dict) -> dict[int, bytes]:
     """The bytes that each token stands for."""
     letters = _byte_letters()
     labels = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
@@ -75,7 +75,7 @@ class MergeAutomaton:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if model["type"] != "BPE" or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("only byte-level BPE with plain added tokens is supported")
-        self.labels = _arc_labels(spec)
+        self.labels = arc_labels(spec)
         self.ids = {self.labels[i]: i for i in model["vocab"].values()}
         #: The length of the longest token that begins with these three bytes.
         self.reach: dict[bytes, int] = {}

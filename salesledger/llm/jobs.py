@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.llm import bpe, decontamination, exact_dedup, language, ngram_join, quality, secret_scan
-from salesledger.llm import substring_dedup, token_packing
+from salesledger.llm import bpe, decontamination, exact_dedup, filter_audit, language, ngram_join, planned_packing, quality
+from salesledger.llm import secret_scan, substring_dedup, token_alignment, token_packing
 from salesledger.session import let_workers_import
 
 
@@ -120,6 +120,30 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.group_similar(table(spark, tables_dir, "documents"), size=3, percent=90)
 
 
+def planned_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each piece of a document with its place in as few sequences of 4096 tokens as best fit finds."""
+    docs = table(spark, tables_dir, "documents")
+    packed = planned_packing.pack_by_plan(docs, tokenizer_file("word_bpe_49k.json"), end=1)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    return filter_audit.audit_filters(*(table(spark, tables_dir, t) for t in ("documents", "labels")))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary match in each document."""
+    first = tokenizer_file()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        aligned = token_alignment.align_tokens(table(spark, tables_dir, "documents"), first, f.read())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    described = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", groups)
+    return described.join(token_alignment.score_links(aligned, first), "row").drop("row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; those without letters go.
 

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from hashlib import sha256
+from itertools import permutations
 
 
 def digest(text):
@@ -113,3 +114,79 @@ def token_round_trip(docs, tokenizer):
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         rows.add((doc_id, len(ids), digest(packed), digest(decoded)))
     return rows
+
+
+def sequences_of_best_fit(lengths, capacity):
+    """How many sequences best fit needs, piece by piece."""
+    free = []
+    for length in sorted(lengths, reverse=True):
+        fits = [n for n, room in enumerate(free) if room >= length]
+        if fits:
+            free[min(fits, key=free.__getitem__)] -= length
+        else:
+            free.append(capacity - length)
+    return len(free)
+
+
+def failed_filters(docs):
+    """The letters of the filters that each row (doc_id, text) fails."""
+    failed = []
+    for doc_id, text in docs:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        earlier = doc_id is not None and any(i is not None and i < doc_id and (t or "") == text for i, t in docs)
+        tests = {
+            "A": len(words) < 200,
+            "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 2 * len(text),
+            "D": any(c in text for c in "#$%&*|"),
+            "E": earlier,
+        }
+        failed.append({letter for letter, fails in tests.items() if fails})
+    return failed
+
+
+def filter_interactions(docs, parts, good, toxic):
+    failed, rows, removed_by = failed_filters(docs), [], defaultdict(int)
+    for part in set(parts):
+        own = [n for n, p in enumerate(parts) if p == part]
+        for order in map("".join, permutations("ABCDE")):
+            left = own
+            for step, letter in enumerate(order, 1):
+                fails = [n for n in own if letter in failed[n]]
+                removed = [n for n in left if letter in failed[n]]
+                left = [n for n in left if letter not in failed[n]]
+                counts = len(left), len(removed), len(fails) - len(removed), sum(failed[n] == {letter} for n in fails)
+                lost = sum(docs[n][0] in good for n in removed), sum(docs[n][0] in toxic for n in removed)
+                rows.append((part, order, step, *counts, *lost))
+                removed_by[part, letter] += len(removed)
+    return {(*row, removed_by[row[0], row[1][row[2] - 1]]) for row in rows}
+
+
+def aligned_tokens(docs, a, b, a_bytes, b_bytes):
+    """``a`` and ``b`` encode a text; every token is compared with every other."""
+    found, holders, described = {}, defaultdict(set), []
+    for row, (doc_id, text) in enumerate(docs):
+        groups = []
+        if text:
+            sides, ends = [a(" " + text), b(text)], []
+            for ids, spelled in zip(sides, (a_bytes, b_bytes)):
+                ends.append([sum(map(len, map(spelled.__getitem__, ids[: n + 1]))) for n in range(len(ids))])
+            whole = (" " + text).encode()
+            if all(b"".join(map(s.__getitem__, ids)) == whole for ids, s in zip(sides, (a_bytes, b_bytes))):
+                start = 0
+                for cut in sorted(set(ends[0]) & set(ends[1])):
+                    groups.append([[i for i, e in zip(*side) if start < e <= cut] for side in zip(sides, ends)])
+                    start = cut
+        links = [(i, j) for of_a, of_b in groups for i in of_a for j in of_b]
+        for pair in links:
+            holders[pair].add(row)
+        listed = ";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups)
+        sizes = (sum(len(g[n]) for g in groups) for n in (0, 1))
+        described.append((doc_id, *sizes, len(groups), len(links), digest(listed) if listed else ""))
+        found[row] = links
+    highest = defaultdict(int)
+    for (i, _), rows in holders.items():
+        highest[i] = max(highest[i], len(rows))
+    counts = [[(i, len(holders[i, j])) for i, j in found[row]] for row in range(len(docs))]
+    return [(*d, sum(highest[i] == n for i, n in c), sum(n for _, n in c)) for d, c in zip(described, counts)]
