@@ -36,7 +36,7 @@ LONG = 64
 ROWS = 200
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that tokenizer files write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -61,7 +61,7 @@ class Remembered(dict):
 
 def arc_labels(spec: dict) -> dict[int, bytes]:
     """The bytes that each token stands for."""
-    letters = _byte_letters()
+    letters = byte_letters()
     labels = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
     return labels | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 

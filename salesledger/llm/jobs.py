@@ -28,11 +28,14 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 RANKS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def token_ranks(name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
+    """The ids of a rank file by the bytes that they stand for."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, tokenizer_file(name).splitlines())}
+
+
 def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of one length."""
-    lines = map(str.split, tokenizer_file("byte_bpe_50k.tiktoken").splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    docs = table(spark, tables_dir, "documents")
+    docs, ranks = table(spark, tables_dir, "documents"), token_ranks()
     return token_packing.pack_documents(docs, ranks, RANKS_PATTERN, end_of_text=len(ranks))
 
 
@@ -136,12 +139,12 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece vocabulary match in each document."""
-    first = tokenizer_file()
+    docs, ranks = table(spark, tables_dir, "documents"), token_ranks()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        aligned = token_alignment.align_tokens(table(spark, tables_dir, "documents"), first, f.read())
+        aligned = token_alignment.align_tokens(docs, ranks, RANKS_PATTERN, f.read())
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     described = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", groups)
-    return described.join(token_alignment.score_links(aligned, first), "row").drop("row")
+    return described.join(token_alignment.score_links(aligned, len(ranks)), "row").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

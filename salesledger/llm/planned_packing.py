@@ -9,10 +9,9 @@ length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -23,10 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
-from salesledger.llm.bpe import Remembered
 from salesledger.llm.tables import column, stored
+from salesledger.llm.word_ends import WordEndEncoder
 
 #: Tokens of a sequence.
 LENGTH = 4096
@@ -89,21 +87,9 @@ def plan_runs(counts: dict[int, int], capacity: int) -> list[Run]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """Little-endian 32-bit ids of a text. Kept with the words it has met for all tasks of a worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    if encode(" ") or encode("a b") != encode("a") + encode("b"):
-        return encode
-    # Spaces only part words here, so that each word can be encoded alone.
-    word = Remembered(encode).__getitem__
-    return lambda text: b"".join(map(word, text.split(" ")))
+def _encoder(tokenizer_json: str) -> WordEndEncoder:
+    """One for all tasks of a worker process."""
+    return WordEndEncoder(tokenizer_json)
 
 
 def _pieces(docs: DataFrame, tokenizer_json: str, end: int, length: int) -> DataFrame:

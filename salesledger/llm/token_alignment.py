@@ -9,33 +9,26 @@ counted by a shuffle.
 
 from __future__ import annotations
 
-import json
-import os
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from salesledger.llm.bpe import Remembered, arc_labels
 from salesledger.llm.tables import column, stored
 
 #: Pairs whose counts every task holds when documents are scored; the others are joined.
 FREQUENT = 1 << 17
-#: Documents that a task holds at once.
-ROWS = 200
-
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Parts that begin with a space between two other characters. No token of either side reaches across such a place.
-PARTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?:(?! [^{_SPACE}])[{_SPACE}]+[^{_SPACE}]*)*|[{_SPACE}]+")
+#: Characters of the documents that a task aligns at once; a longer document is aligned alone.
+CHARACTERS = 1 << 20
+#: Groups with more links than this have their equal tokens counted before they are paired.
+LARGE = 1 << 12
+#: An id takes so many bits of a pair's number: A above, B below.
+BITS = 20
 
 SCHEMA = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -43,87 +36,133 @@ SCHEMA = (
 )
 
 
-class Part(NamedTuple):
-    """The groups of one part of a text; pairs are distinct, ``links`` tells how often each is linked."""
+class Side:
+    """One tokenizer: what its ids spell, and how they are written in a list of groups."""
+
+    def __init__(self, spelled: dict[int, bytes]):
+        self.spelled = spelled
+        numbers = range(max(spelled) + 1)
+        self.lengths = np.array([len(spelled.get(n, b"")) for n in numbers])
+        self.inner, self.last = (np.array([f"{n}{mark}" for n in numbers], dtype=object) for mark in (",", self.mark))
+
+
+class SideA(Side):
+    mark = "|"
+
 
-    groups: str
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: bytes
-    links: bytes
+class SideB(Side):
+    mark = ";"
+
+
+def _groups(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens end a group, and the number of each token's group."""
+    ends_there = np.zeros(int(other_ends[-1]) + 1, dtype=bool)
+    ends_there[other_ends] = True
+    last = ends_there[ends]
+    return last, np.cumsum(last) - last
+
+
+def _within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each of ``counts``, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 class Aligner:
     """Links the tokens of byte-level BPE (A) with those of a sentence-piece model with byte fallback (B)."""
 
-    def __init__(self, a_json: str, b_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_str(a_json)
-        self.a.encode_special_tokens = True
-        self.a_bytes = arc_labels(json.loads(a_json))
-        self.b = SentencePieceProcessor(model_proto=b_model)
-        pieces = [self.b.id_to_piece(n) for n in range(self.b.get_piece_size())]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("pieces that go on after a space are not supported")
+    def __init__(self, ranks: dict[bytes, int], pattern: str, b_model: bytes):
+        self.encode_a = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        model = SentencePieceProcessor(model_proto=b_model)
+        self.encode_b = model.encode
         single = {f"<0x{n:02X}>": bytes([n]) for n in range(256)}
-        self.b_bytes = [single.get(p) or p.replace("▁", " ").encode() for p in pieces]
+        pieces = dict(enumerate(map(model.id_to_piece, range(model.get_piece_size()))))
+        self.a = SideA({n: spelled for spelled, n in ranks.items()})
+        self.b = SideB({n: single.get(p) or p.replace("\u2581", " ").encode() for n, p in pieces.items()})
         # A byte's own entry gives way to a piece that spells the same.
-        ids = {self.b_bytes[n]: n for n in sorted(range(len(pieces)), key=lambda n: pieces[n] not in single)}
+        ids = {self.b.spelled[n]: n for n in sorted(pieces, key=lambda n: pieces[n] not in single)}
         #: For each id of A the id of B with the same bytes, or -1.
-        self.same = np.full(max(self.a_bytes) + 1, -1, dtype=np.int64)
-        for a, spelled in self.a_bytes.items():
-            self.same[a] = ids.get(spelled, -1)
-        self.parts = Remembered(self._part)
-
-    def _part(self, text: str) -> Part | None:
-        """The groups of ``text``, which begins with a space; None if one side spells other bytes."""
-        a_ids = self.a.encode(text, add_special_tokens=False).ids
-        b_ids = self.b.encode(text[1:])  # adds the space itself
-        sides = [a_ids, [self.a_bytes[i] for i in a_ids]], [b_ids, [self.b_bytes[i] for i in b_ids]]
-        if any(b"".join(spelled) != text.encode() for _, spelled in sides):
-            return None
-        ends = [np.cumsum([len(s) for s in spelled]) for _, spelled in sides]
-        cuts = np.intersect1d(*ends)
-        a_cuts, b_cuts = ([0, *(np.searchsorted(e, cuts) + 1).tolist()] for e in ends)
-        groups, links = [], Counter()
-        for n in range(len(cuts)):
-            a, b = a_ids[a_cuts[n] : a_cuts[n + 1]], b_ids[b_cuts[n] : b_cuts[n + 1]]
-            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            of_b = Counter(b).items()
-            for i, times in Counter(a).items():
-                for j, others in of_b:
-                    links[i << 32 | j] += times * others
-        counted = (np.fromiter(side, dtype=np.int64, count=len(links)).tobytes() for side in (links.keys(), links.values()))
-        return Part(";".join(groups), len(a_ids), len(b_ids), len(groups), *counted)
-
-    def __call__(self, text: str | None) -> tuple:
-        """The values of one document from ``n_a`` on, as in ``SCHEMA``."""
-        found = [self.parts[p] for p in PARTS.findall(f" {text}")] if text else []
-        if not found or None in found:
-            return 0, 0, 0, 0, "", [], [], [], []
-        groups, n_a, n_b, n_groups, pairs, links = zip(*found)
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), dtype=np.int64), return_inverse=True)
-        links = np.bincount(place, np.frombuffer(b"".join(links), dtype=np.int64)).astype(np.int64)
-        same = self.same[pairs >> 32] == (pairs & 0xFFFFFFFF)
-        own = (pairs[same] >> 32).astype(np.int32), links[same], pairs[~same], links[~same]
-        return sum(n_a), sum(n_b), sum(n_groups), int(links.sum()), ";".join(groups), *own
-
-
-@lru_cache(maxsize=1)
-def _aligner(a_json: str, b_model: bytes) -> Aligner:
-    """One for all tasks of a worker process, with the parts that they have met."""
-    return Aligner(a_json, b_model)
-
-
-def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        self.same = np.array([ids.get(self.a.spelled.get(n), -1) for n in range(len(self.a.lengths))])
+
+    def _encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """The ids of both sides; none if a side spells other bytes."""
+        if text:
+            whole = f" {text}".encode()
+            ids = self.encode_a(f" {text}"), self.encode_b(text)  # B adds the space itself
+            if all(b"".join(map(side.spelled.get, i)) == whole for side, i in zip((self.a, self.b), ids)):
+                return ids
+        return [], []
+
+    def __call__(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns of ``SCHEMA`` from ``n_a`` on; all texts are laid end to end and aligned at once."""
+        ids = [self._encode(text) for text in texts]
+        sizes = [np.array([len(i[side]) for i in ids]) for side in (0, 1)]
+        a, b = (np.array([n for i in ids for n in i[side]], dtype=np.int64) for side in (0, 1))
+        if not len(a):
+            nothing = pa.array([0] * len(texts)), pa.array([[]] * len(texts), pa.list_(pa.int64()))
+            return [*nothing[:1] * 4, pa.array([""] * len(texts)), nothing[1].cast(pa.list_(pa.int32())), *nothing[1:] * 3]
+        ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        (a_last, a_group), (b_last, b_group) = _groups(*ends), _groups(*ends[::-1])
+        n_a, n_b = np.bincount(a_group), np.bincount(b_group)
+        owner = np.repeat(np.arange(len(texts)), sizes[0])  # the document of each token of A
+        owners = owner[a_last]  # and of each group
+
+        listed = np.empty(len(a) + len(b), dtype=object)
+        listed[np.arange(len(a)) + (np.cumsum(n_b) - n_b)[a_group]] = np.where(a_last, self.a.last[a], self.a.inner[a])
+        listed[np.arange(len(b)) + np.cumsum(n_a)[b_group]] = np.where(b_last, self.b.last[b], self.b.inner[b])
+        stops = np.cumsum(sizes[0] + sizes[1])
+        groups = ["".join(listed[start:stop])[:-1] for start, stop in zip([0, *stops], stops)]
+
+        links = n_a * n_b
+        keys, numbers = self._links(a, b, a_group, n_a, n_b, owner)
+        same = self.same[keys >> BITS & (1 << BITS) - 1] == keys & (1 << BITS) - 1
+        pairs = keys & (1 << 2 * BITS) - 1
+        columns = []
+        for chosen, values in ((same, (pairs >> BITS).astype(np.int32)), (~same, pairs)):
+            bounds = np.searchsorted(keys[chosen], np.arange(len(texts) + 1) << 2 * BITS).astype(np.int32)
+            columns += [pa.ListArray.from_arrays(pa.array(bounds), pa.array(v[chosen])) for v in (values, numbers)]
+        count = np.bincount(owners, minlength=len(texts)), np.bincount(owners, links, len(texts)).astype(np.int64)
+        return [*map(pa.array, (*sizes, *count)), pa.array(groups), *columns]
+
+    def _links(self, a, b, a_group, n_a, n_b, owner) -> tuple[np.ndarray, np.ndarray]:
+        """Every linked pair of each document once, as document, A and B in one number, and how often it is linked."""
+        large = n_a * n_b > LARGE
+        a_ends, b_ends = np.cumsum(n_a), np.cumsum(n_b)
+        times = np.where(large, 0, n_b)[a_group]
+        others = b[np.repeat((b_ends - n_b)[a_group], times) + _within(times)]
+        keys, numbers = [np.repeat(owner << 2 * BITS | a << BITS, times) | others], [np.ones(len(others), dtype=np.int64)]
+        for group in np.flatnonzero(large):
+            own = a[a_ends[group] - n_a[group] : a_ends[group]], b[b_ends[group] - n_b[group] : b_ends[group]]
+            (of_a, a_times), (of_b, b_times) = (np.unique(i, return_counts=True) for i in own)
+            keys.append((owner[a_ends[group] - 1] << 2 * BITS | of_a[:, None] << BITS | of_b).ravel())
+            numbers.append((a_times[:, None] * b_times).ravel())
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate(numbers)).astype(np.int64)
+
+
+def _portions(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of portions with at most ``CHARACTERS``, or one row."""
+    first = size = 0
+    for n, text in enumerate(texts):
+        length = len(text or "")
+        if n > first and size + length > CHARACTERS:
+            yield first, n - first
+            first, size = n, 0
+        size += length
+    if texts:
+        yield first, len(texts) - first
+
+
+def align_tokens(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str, b_model: bytes, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The groups of each document, stored, with the columns of ``SCHEMA``.
 
-    A encodes a space and the text, B the text, to which it adds the space;
-    special tokens are plain text. ``groups`` lists ids as ``a1,a2|b1;a3|b2,b3``.
-    ``n_links`` counts the pairs of tokens, one of each side, that share a group.
-    Links of tokens with equal bytes are in ``same_ids`` by their id of A, all
-    others in ``other_pairs`` by ``a << 32 | b``, each once with its number.
+    A is byte-level BPE with the ids ``ranks``, which splits texts by ``pattern``. It
+    encodes a space and the text, B the text, to which it adds the space; special
+    tokens are plain text. ``groups`` lists ids as ``a1,a2|b1;a3|b2,b3``. ``n_links``
+    counts the pairs of tokens, one of each side, that share a group. Links of
+    tokens with equal bytes are in ``same_ids`` by their id of A, all others in
+    ``other_pairs`` by ``a << BITS | b``, each once with its number.
 
     A null or empty text has no tokens, nor has one that a side spells with other
     bytes. ``row`` tells rows with the same id apart; null ids stay null. An empty
@@ -132,18 +171,16 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, id_col: str = "do
     docs = docs.select(
         F.monotonically_increasing_id().alias("row"), column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")
     )
-    names = [f.split()[0] for f in SCHEMA.split(", ")][2:]
-    lists = [pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3]
-    types = [*[pa.int64()] * 4, pa.string(), *lists]
+    names = [f.split()[0] for f in SCHEMA.split(", ")]
+    tokenizers = docs.sparkSession.sparkContext.broadcast((ranks, pattern, b_model))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(a_json, b_model)
-        for whole in batches:
-            for first in range(0, len(whole), ROWS):
-                batch = whole.slice(first, ROWS)
-                found = zip(*map(aligner, batch["text"].to_pylist()))
-                columns = [pa.array(c, t) for c, t in zip(found, types)]
-                yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *columns], ["row", "doc_id", *names])
+        aligner = Aligner(*tokenizers.value)
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for first, number in _portions(texts):
+                rows = batch.slice(first, number)
+                yield pa.RecordBatch.from_arrays([rows["row"], rows["doc_id"], *aligner(texts[first : first + number])], names)
 
     return stored(docs.mapInArrow(align, SCHEMA), "token-groups")
 
@@ -170,19 +207,19 @@ def _vector(counted: DataFrame, size: int) -> np.ndarray:
     return vector
 
 
-def score_links(aligned: DataFrame, a_json: str, frequent: int = FREQUENT) -> DataFrame:
+def score_links(aligned: DataFrame, vocabulary: int, frequent: int = FREQUENT) -> DataFrame:
     """``row, n_best, count_sum`` for each row of :func:`align_tokens`.
 
     A pair of ids counts as many documents as hold it linked. ``n_best`` is the
     number of links whose pair has the highest count of its id of A, ties
-    included; ``count_sum`` adds up the counts of all links.
+    included; ``count_sum`` adds up the counts of all links. ``vocabulary`` is the
+    number of ids of A.
     """
-    size = max(arc_labels(json.loads(a_json))) + 1
-    same = _same_counts(aligned, size)
+    same = _same_counts(aligned, vocabulary)
     pairs = aligned.select(F.explode("other_pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
     pairs = stored(pairs, "pair-counts")
-    a_id = F.shiftright("pair", 32).alias("id")
-    best = np.maximum(same, _vector(pairs.groupBy(a_id).agg(F.max("n").alias("n")), size))
+    a_id = F.shiftright("pair", BITS).alias("id")
+    best = np.maximum(same, _vector(pairs.groupBy(a_id).agg(F.max("n").alias("n")), vocabulary))
     # A pair beyond these is in few documents, compared with all, so that joining on it makes no hot key.
     top = pairs.orderBy(F.desc("n"), "pair").limit(frequent).toPandas().sort_values("pair")
     known = aligned.sparkSession.sparkContext.broadcast((same, best, top["pair"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
@@ -208,7 +245,7 @@ def score_links(aligned: DataFrame, a_json: str, frequent: int = FREQUENT) -> Da
             counts = np.zeros(len(others), dtype=np.int64)
             counts[held] = top_counts[place[held]]
             # Pairs that aren't held have no links here; they are joined later.
-            sums += summed("other_pairs", others >> 32, counts, batch, np.where(held, links, 0))
+            sums += summed("other_pairs", others >> BITS, counts, batch, np.where(held, links, 0))
             ends = np.concatenate([[0], np.cumsum(batch["other_pairs"].value_lengths().to_numpy())])
             left = np.concatenate([[0], np.cumsum(~held)])[ends].astype(np.int32)
             rest = [pa.ListArray.from_arrays(pa.array(left), pa.array(c[~held])) for c in (others, links)]

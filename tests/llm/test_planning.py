@@ -17,7 +17,7 @@ BIG = 2**53 + 1  # not a whole number as a float
 ODD = [
     (None, "one"), (None, None), (BIG, "one"), (BIG + 1, "one"), (BIG, "one"), (7, "a  b \n c \t x　 ▁ <s> "), (8, " "), (9, "  a"),
     (10, "a\x1cb \x85 c d  e"), (11, "'s it's <0x0A> <|endoftext|> <|startoftext|>x"), (12, "\n\nÅ Å ΑΣ ΑΣ. İ"),
-    (13, "👩‍👩‍👧 🇩🇪 漢字かな交じり文 한국어 ไทย"), (14, "=" * 700 + "ab" * 300), (15, prose(20_000)), (16, "AB#"), (17, "word " * 300),
+    (13, "👩‍👩‍👧 🇩🇪 漢字かな交じり文 한국어 ไทย"), (14, "=" * 700 + "ab" * 300 + "zxy" * 2000), (18, "a\0b C\0 d"), (19, "ab\ud7ff"), (15, prose(20_000)), (16, "AB#"), (17, "word " * 300),
 ]
 ROWS = [*DOCS, *ODD]
 KEYS = "doc_id long, text string"
@@ -92,23 +92,32 @@ def test_filter_audit(spark, docs):
 
 @pytest.mark.parametrize("frequent", [0, 40, token_alignment.FREQUENT])
 def test_aligned_tokens(docs, frequent):
-    a_json = jobs.tokenizer_file()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    a, b = Tokenizer.from_str(a_json), SentencePieceProcessor(model_proto=model)
+    a, b = Tokenizer.from_str(jobs.tokenizer_file()), SentencePieceProcessor(model_proto=model)
     a.encode_special_tokens = True
-    aligner = token_alignment.Aligner(a_json, model)
+    ranks = jobs.token_ranks()
+    sides = token_alignment.Aligner(ranks, jobs.RANKS_PATTERN, model)
     few = docs.where("coalesce(length(text), 0) < 10000")
     kept = [(i, t) for i, t in ROWS if len(t or "") < 10000]
-    want = plain.aligned_tokens(kept, lambda t: a.encode(t, add_special_tokens=False).ids, b.encode, aligner.a_bytes, aligner.b_bytes)
-    aligned = token_alignment.align_tokens(few, a_json, model)
-    scored = aligned.join(token_alignment.score_links(aligned, a_json, frequent), "row").collect()
+    want = plain.aligned_tokens(kept, lambda t: a.encode(t, add_special_tokens=False).ids, b.encode, sides.a.spelled, sides.b.spelled)
+    aligned = token_alignment.align_tokens(few, ranks, jobs.RANKS_PATTERN, model)
+    scored = aligned.join(token_alignment.score_links(aligned, len(ranks), frequent), "row").collect()
     found = [
         (r.doc_id, r.n_a, r.n_b, r.n_groups, r.n_links, plain.digest(r.groups) if r.groups else "", r.n_best, r.count_sum) for r in scored
     ]
     assert sorted(found, key=repr) == sorted(want, key=repr)
 
 
+def test_large_groups_give_the_same_links(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        aligner = token_alignment.Aligner(jobs.token_ranks(), jobs.RANKS_PATTERN, f.read())
+    texts = [t for _, t in ROWS]
+    found = aligner(texts)
+    monkeypatch.setattr(token_alignment, "LARGE", 0)
+    assert aligner(texts) == found
+
+
 def test_jobs_return_digests(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
