@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from unicodedata import normalize
 
-import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -22,6 +22,9 @@ from salesledger.llm.bpe import byte_letters
 MARK = "\0"
 #: What the tokenizer does to a text before it looks for words.
 NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+#: What it takes as words, and a pattern that finds the same faster because most words begin with a letter.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDS = r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 
 
 def _ranks(model: dict, special: list[str]) -> dict[bytes, int] | None:
@@ -49,19 +52,19 @@ class WordEndEncoder:
         self.tokenizer.no_padding()
         spec = json.loads(tokenizer_json)
         special = [t["content"] for t in spec["added_tokens"]]
-        # Texts with these go the slow way: one mark too many, tokens of their own, a letter with two lower cases.
-        self.slow = regex.compile("|".join(map(regex.escape, [MARK, "Σ", *special]))).search
-        self.ranked = None
-        if spec["model"].get("end_of_word_suffix") and (spec["normalizer"] or {}).get("normalizers") == NORMALIZERS:
-            words = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-            self.words = regex.compile(words.replace(r"\s", r"\p{White_Space}")).findall
+        # Texts with these go the slow way: one mark too many, a letter with two lower cases, tokens of their own.
+        self.slow = [MARK, "\u03a3", *special]
+        self.words, self.ranked = regex.compile(WORDS).findall, None
+        normalizers = (spec["normalizer"] or {}).get("normalizers")
+        split = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0].get("pattern")
+        if spec["model"].get("end_of_word_suffix") and normalizers == NORMALIZERS and split == {"Regex": SPLIT}:
             if ranks := _ranks(spec["model"], special):
                 self.ranked = tiktoken.Encoding("own", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if self.ranked is None or self.slow(text):
+        if self.ranked is None or any(s in text for s in self.slow):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
             words = self.words(normalize("NFC", text).lower())
             ids = self.ranked.encode_ordinary(f"{MARK} ".join([*words, ""]))
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", ids).tobytes()
