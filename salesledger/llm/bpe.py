@@ -20,6 +20,7 @@ from functools import lru_cache
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesledger.llm.tables import column
 
@@ -173,7 +174,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     tokens and decodes to an empty text; repeated and null ids give a row for
     each input row; an empty table gives an empty result.
     """
-    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
+    # As text, since pandas would round large ids next to a null one.
+    rows = docs.select(column(id_col).cast("long").cast("string").alias("doc_id"), column(text_col).alias("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_json)
@@ -191,4 +193,5 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
                     }
                 )
 
-    return rows.mapInPandas(encode, "doc_id long, n_tokens long, ids binary, decoded string")
+    encoded = rows.mapInPandas(encode, "doc_id string, n_tokens long, ids binary, decoded string")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast("long"))

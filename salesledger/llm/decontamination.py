@@ -220,7 +220,7 @@ def find_leaks(
     same rows, so a task never holds more of the benchmark than one block.
     """
     found = docs.select(
-        column(id_col).alias("doc_id"),
+        column(id_col).cast("string").alias("doc_id"),  # pandas would round large numbers next to a null
         column(text_col).alias("text"),
         F.array().cast("array<array<int>>").alias("leaked_words"),
         F.array().cast("array<string>").alias("leaked_items"),
@@ -228,7 +228,7 @@ def find_leaks(
     items = benchmark.select(column(item_col).cast("string"), column(item_text_col)).toLocalIterator()
     while block := [tuple(row) for row in islice(items, BLOCK)]:
         found = _search(found, block, window)
-    return found
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.select(column(id_col)).schema[0].dataType))
 
 
 def removal_spans(text: str | None, leaked_words: list[list[int]]) -> list[tuple[int, int]]:

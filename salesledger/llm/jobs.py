@@ -45,7 +45,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min(good).alias("good"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.MOST_LABELLED)
-    weights = quality.learn_weights(docs.join(F.broadcast(labels), "doc_id").select("text", "good"))
+    weights = quality.learn_weights(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "good"))
     return quality.judge(docs.select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path")), weights)
 
 

@@ -6,7 +6,8 @@ positional and suffix filters then leave the pairs that are compared, each once.
 
 Documents with equal sets stand in for one another. A group of many near copies
 has too many pairs to list, so each document is first compared with a few hubs
-of its group; after that only pairs that no chain of links joins yet are compared.
+of its group, with others each turn while these still link many; after that only
+pairs that no chain of links joins yet are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ COUNTERS = 1 << 16
 SKETCH = 8
 #: Hubs of an n-gram: all its holders are compared with these first.
 HUBS = 8
+#: So few documents are compared with their whole groups at once.
+FEW = 50
 #: 64-bit words of the filter that keeps unneeded texts and sets out of shuffles, 2 MB in all.
 FILTER = 1 << 18
 
@@ -99,12 +102,11 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         prefix = np.sort(np.partition(keys, length - 1)[:length])
         return n, xxh3_128_digest(shingles.tobytes()), int(_sketch(shingles, 1)[0]), prefix.view(np.int64)
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = pd.DataFrame(map(describe, batch["text"]), columns=["n", "digest", "sketch", "prefix"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), rows], axis=1)
+    @F.pandas_udf("n long, digest binary, sketch long, prefix array<long>")
+    def each(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(describe, texts), columns=["n", "digest", "sketch", "prefix"])
 
-    return docs.mapInPandas(each, "doc_id long, n long, digest binary, sketch long, prefix array<long>")
+    return docs.select("doc_id", each("text").alias("set")).select("doc_id", "set.*")
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -194,6 +196,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
+def _outside(postings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All postings with their ``component`` by ``links``, and those outside the ``main`` one of their n-gram."""
+    joined_by = connected(links).toDF("doc_id", "component")
+    placed = postings.join(joined_by, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = stored(placed, "placed-ngrams")
+    main = placed.groupBy("ngram").agg(F.min(F.struct("place", "n", "doc_id", "component")).alias("hub"))
+    outside = placed.join(main.select("ngram", F.col("hub.component").alias("main")), "ngram").where("component != main")
+    return placed, stored(outside, "outside-ngrams")
+
+
+def _members(placed: DataFrame, outside: DataFrame, turn: int) -> DataFrame:
+    """Other hubs each turn: of each n-gram that has postings outside some members of its main component."""
+    main = outside.groupBy("ngram").agg(F.first("main").alias("component"))
+    members = placed.join(main, ["ngram", "component"])
+    order = F.xxhash64("ngram", "doc_id", F.lit(turn))
+    hub = F.min(F.struct(order.alias("order"), "place", "n", "doc_id", "finer")).alias("hub")
+    return members.groupBy("ngram", F.pmod(order, F.lit(HUBS))).agg(hub).select("ngram", "hub.*")
+
+
 def group_similar(
     docs: DataFrame, size: int = SIZE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -225,13 +246,19 @@ def group_similar(
     # Of an n-gram's holders those with the fewest rarer n-grams are closest to what all have in common.
     hub = F.min(F.struct("place", "n", "doc_id", "finer")).alias("hub")
     hubs = postings.groupBy("ngram", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(hub).select("ngram", "hub.*")
-    links = stored(_verified(_closest(postings, hubs, percent, finer), sets, percent), "hub-links")
+    near = stored(_closest(postings, hubs, percent, finer), "near-hubs")
+    links = stored(_verified(near, sets, percent), "hub-links")
+    tried, linked, turn = near.count(), links.count(), 0
+    placed, outside = _outside(postings, links)
+    # Of a large group most documents link to some of its members, so a few new ones each turn find nearly all.
+    # Once few are tried, or hardly any of them link, all pairs that are left are compared.
+    while tried > FEW and 10 * linked > tried:
+        turn += 1
+        near = stored(_closest(outside, _members(placed, outside, turn), percent, finer), "near-hubs")
+        found = stored(_verified(near, sets, percent), "hub-links")
+        tried, linked, links = near.count(), found.count(), links.union(found)
+        placed, outside = _outside(postings, links)
 
-    joined_by = connected(links).toDF("doc_id", "component")
-    placed = postings.join(joined_by, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = stored(placed, "placed-ngrams")
-    main = placed.groupBy("ngram").agg(F.min(F.struct("place", "n", "doc_id", "component")).alias("hub"))
-    outside = placed.join(main.select("ngram", F.col("hub.component").alias("main")), "ngram").where("component != main")
     unlinked = F.col("p.component") != F.col("q.component")
     pairs = outside.alias("p").join(placed.alias("q"), _met(percent, finer) & unlinked)
     a, b = F.col("p.doc_id"), F.col("q.doc_id")

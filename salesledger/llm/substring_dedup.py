@@ -85,7 +85,10 @@ def _without_windows(docs: DataFrame, window: int) -> DataFrame:
             found = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
-    return docs.mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    # Ids go as text, since pandas would round large ones next to a null.
+    docs = docs.select(F.col("doc_id").cast("string"), "text", "starts")
+    cleaned = docs.mapInPandas(cut, "doc_id string, n_words long, n_removed long, kept_text string")
+    return cleaned.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def remove_repeats(

@@ -95,7 +95,8 @@ def pack_documents(
     A null or empty text gives only that token. Repeated rows are packed each,
     null ids stay null; an empty table gives an empty result.
     """
-    rows = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
+    # As text, since pandas would round large ids next to a null one.
+    rows = docs.select(column(id_col).cast("long").cast("string").alias("doc_id"), column(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def packed(pieces: list[tuple[int | None, int, np.ndarray]]) -> pd.DataFrame:
