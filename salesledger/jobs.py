@@ -20,7 +20,6 @@ from salesledger.plans import reports as Q
 from salesledger.plans import statistics as S
 from salesledger.plans import updates as U
 from salesledger.plans.warehouse import Warehouse
-from salesledger.functions import month_start
 from salesledger.operators.quality import check_equal_rowcount
 from salesledger.operators.windows import number_rows
 from salesledger.session import new_run_dir
@@ -332,16 +331,14 @@ def lookback_window(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def upsert_staged_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged events of older loads merged with the newest load; written."""
+    """A stored table of older loads' staged events after the newest load is merged into it."""
     w = Warehouse(spark, raw_dir)
-    return write_table(U.upsert_staged_events(w.staged_events), f"{w.out_dir}/stg_order_events_merged")
+    return U.upsert_staged_events(w.staged_events, f"{w.out_dir}/stg_order_events_kept")
 
 
 def retract_test_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stored lifecycle of older loads without orders later found to be tests."""
-    run = new_run_dir(spark, "retract")
-    lc = U.retract_test_orders(spark, raw_dir)
-    return write_table(lc.withColumn("creation_month", month_start("creation_date")), f"{run}/lifecycle", ["creation_month"]).drop("creation_month")
+    return U.retract_test_orders(spark, raw_dir, f"{new_run_dir(spark, 'retract')}/lifecycle")
 
 
 def late_event_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -21,14 +21,13 @@ from salesledger.operators.incremental import (
     load_if_empty,
     lookback_filter,
     ordered_loads,
-    retract_keys,
-    upsert,
 )
 from salesledger.operators.joins import join_on_key
 from salesledger.plans import commissions as C
 from salesledger.plans import orders as O
 from salesledger.plans import partners as P
 from salesledger.plans import ratings as R
+from salesledger.sources.monthly import MonthlyTable
 from salesledger.sources.raw import SCHEMAS, Raw
 from salesledger.sources.replay import ReplayState
 
@@ -110,6 +109,7 @@ def incremental_order_update(
     orders created on or after the lifecycle's newest creation date minus
     ``days`` are recomputed. Late events outside the window stay skipped.
 
+    The three tables are changed in place, by the months that a load touches.
     The newest creation dates are carried in the progress table, so no step
     scans a whole table just to find its bound. ``until`` stops after that
     many loads (a later run resumes there). ``staging_only`` keeps just the
@@ -118,6 +118,10 @@ def incremental_order_update(
     """
     raw = Raw(spark, raw_dir, spread=False)
     state = ReplayState(spark, state_dir)
+    events, clean, orders = (
+        MonthlyTable(spark, f"{state_dir}/{name}", schema, "creation_date")
+        for name, schema in (("staged_events", _EVENT_SCHEMA), ("clean_events", _CLEAN_SCHEMA), ("lifecycle", _LIFECYCLE_SCHEMA))
+    )
     loads = ordered_loads(raw.order_events.select("_added_on").unionByName(raw.placements.select("_added_on")))
     if until is not None:
         loads = loads[:until]
@@ -127,7 +131,6 @@ def incremental_order_update(
     for i, t in enumerate(loads):
         if i < len(done):
             continue
-        prev = i - 1
         batch = O.stage_order_events(_load(raw.order_events, t))
         batch_places = O.stage_placements(_load(raw.placements, t))
 
@@ -137,21 +140,18 @@ def incremental_order_update(
 
         bound = staged_max - dt.timedelta(days=days) if staged_max else None
         accepted = batch if bound is None else batch.where(F.col("creation_date") > F.lit(bound))
-        staged = state.write_version(
-            "staged_events", i, upsert(state.read_version("staged_events", prev, _EVENT_SCHEMA), accepted, ["order_id", "status_name"])
-        )
+        events.upsert(accepted, ["order_id", "status_name"], batch=str(i))
+        staged = events.read()
         if staging_only:
             staged_max = _max_date(staged, "creation_date")
             state.commit(i, t, {"staged_max": staged_max})
             continue
         window = staged if bound is None else staged.where(F.col("creation_date") > F.lit(bound))
         recomputed = O.clean_order_events(window, placements)
-        cleaned = state.write_version(
-            "clean_events", i, upsert(state.read_version("clean_events", prev, _CLEAN_SCHEMA), recomputed, ["order_id", "status_name"])
-        )
+        clean.upsert(recomputed, ["order_id", "status_name"], batch=str(i))
+        cleaned = clean.read()
 
         tests = cleaned.where(F.col("is_invalid_order")).select("order_id").distinct()
-        kept = retract_keys(state.read_version("lifecycle", prev, _LIFECYCLE_SCHEMA), tests, ["order_id"])
         lc_bound = lifecycle_max - dt.timedelta(days=days) if lifecycle_max else None
         if lc_bound is None:
             fresh = O.order_lifecycle(cleaned)
@@ -161,25 +161,16 @@ def incremental_order_update(
             lc = O.order_lifecycle(touched)
             newest = lc.groupBy("order_id").agg(F.max("creation_date").alias("__newest"))
             fresh = join_on_key(lc, newest, ["order_id"]).where(F.col("__newest") >= F.lit(lc_bound)).drop("__newest")
-        lifecycle = state.write_version("lifecycle", i, upsert(kept, fresh, ["order_id"]))
+        orders.upsert(fresh, ["order_id"], batch=str(i), invalid=tests)
+        lifecycle = orders.read()
 
         newest = staged.agg(F.max("creation_date").alias("s")).crossJoin(
             lifecycle.agg(F.max("creation_date").alias("l"))
         ).first()
         staged_max, lifecycle_max = newest["s"], newest["l"]
         state.commit(i, t, {"staged_max": staged_max, "lifecycle_max": lifecycle_max})
-    last = len(loads) - 1
-    if staging_only:
-        return {
-            "staged_events": state.read_version("staged_events", last, _EVENT_SCHEMA),
-            "placements": state.read_parts("placements", last + 1, _PLACEMENT_SCHEMA),
-        }
-    return {
-        "staged_events": state.read_version("staged_events", last, _EVENT_SCHEMA),
-        "clean_events": state.read_version("clean_events", last, _CLEAN_SCHEMA),
-        "lifecycle": state.read_version("lifecycle", last, _LIFECYCLE_SCHEMA),
-        "placements": state.read_parts("placements", last + 1, _PLACEMENT_SCHEMA),
-    }
+    kept = {"staged_events": events.read(), "placements": state.read_parts("placements", len(loads), _PLACEMENT_SCHEMA)}
+    return kept if staging_only else kept | {"clean_events": clean.read(), "lifecycle": orders.read()}
 
 
 def rebuild_order_marts(spark: SparkSession, raw_dir: str, lifecycle: DataFrame, out_dir: str) -> DataFrame:
@@ -280,25 +271,18 @@ def split_last_load(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def first_load_if_empty(spark: SparkSession, raw_dir: str, target_path: str) -> DataFrame:
     """Load the first raw order event load into the (empty) table at
-    ``target_path``; nothing is written when the table already holds rows."""
+    ``target_path``; nothing is written when the table already holds rows.
+
+    Rows of a load that stopped half-way don't count: they are not in the table.
+    """
     raw = Raw(spark, raw_dir).order_events
     first = raw.agg(F.min("_added_on").alias("__first"))
     batch = raw.crossJoin(F.broadcast(first)).where(F.col("_added_on") == F.col("__first")).drop("__first")
-    target = _read_target(spark, target_path, SCHEMAS["order_events"])
-    new, taken = load_if_empty(target, batch)
+    target = MonthlyTable(spark, target_path, SCHEMAS["order_events"], "_added_on")
+    new, taken = load_if_empty(target.read(), batch)
     if taken:
-        new.write.mode("append").parquet(target_path)
-    return spark.read.schema(SCHEMAS["order_events"]).parquet(target_path)
-
-
-def _read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    from salesledger.sources.replay import read_or_none
-
-    df = read_or_none(spark, path, schema)
-    if df is None:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        df = spark.read.schema(schema).parquet(path)
-    return df
+        target.append(new)
+    return target.read()
 
 
 def lookback_window(staged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -308,14 +292,19 @@ def lookback_window(staged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     return lookback_filter(batch, target, "creation_date", days)
 
 
-def upsert_staged_events(staged: DataFrame) -> DataFrame:
-    """Older loads' staged events merged with the newest load by (order, status)."""
-    target, batch = split_last_load(staged)
-    return upsert(target, batch, ["order_id", "status_name"])
+def upsert_staged_events(staged: DataFrame, table_path: str) -> DataFrame:
+    """The table at ``table_path``, filled with older loads' staged events if it
+    is new, after the newest load is merged into it by (order, status)."""
+    older, batch = split_last_load(staged)
+    table = MonthlyTable(staged.sparkSession, table_path, _EVENT_SCHEMA, "creation_date")
+    table.append(older, batch="older loads")
+    table.upsert(batch, ["order_id", "status_name"], batch="newest load")
+    return table.read()
 
 
-def retract_test_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Lifecycle of all loads but the last, without orders that all loads show to be tests."""
+def retract_test_orders(spark: SparkSession, raw_dir: str, table_path: str) -> DataFrame:
+    """The lifecycle table at ``table_path``, filled from all loads but the last if
+    it is new, after orders that all loads show to be tests are deleted from it."""
     raw = Raw(spark, raw_dir)
     events = O.stage_order_events(raw.order_events)
     placements = O.stage_placements(raw.placements)
@@ -323,7 +312,10 @@ def retract_test_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     older_events = events.where(F.col("_added_on") < wall_time(last))
     older_places = placements.where(F.col("_added_on") < wall_time(last))
     target = O.order_lifecycle(O.clean_order_events(older_events, older_places))
-    return retract_keys(target, O.test_orders(events), ["order_id"])
+    table = MonthlyTable(spark, table_path, _LIFECYCLE_SCHEMA, "creation_date")
+    table.append(target, batch="older loads")
+    table.retract(O.test_orders(events), ["order_id"])
+    return table.read()
 
 
 def late_event_report(staged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -28,6 +28,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Local folders are listed at once, without a Spark job for it.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
