@@ -251,8 +251,8 @@ def group_similar(
     tried, linked, turn = near.count(), links.count(), 0
     placed, outside = _outside(postings, links)
     # Of a large group most documents link to some of its members, so a few new ones each turn find nearly all.
-    # Once few are tried, or hardly any of them link, all pairs that are left are compared.
-    while tried > FEW and 10 * linked > tried:
+    # Once few are tried, or less than a quarter of them link, all pairs that are left are compared.
+    while tried > FEW and 4 * linked > tried:
         turn += 1
         near = stored(_closest(outside, _members(placed, outside, turn), percent, finer), "near-hubs")
         found = stored(_verified(near, sets, percent), "hub-links")
