@@ -19,10 +19,12 @@ from salesledger.plans import reconcile as RC
 from salesledger.plans import reports as Q
 from salesledger.plans import statistics as S
 from salesledger.plans import updates as U
+from salesledger.plans.contracts import CONTRACTS, publish_sound
 from salesledger.plans.warehouse import Warehouse
 from salesledger.operators.quality import check_equal_rowcount
 from salesledger.operators.windows import number_rows
 from salesledger.session import new_run_dir
+from salesledger.sources.published import PublishedTables
 from salesledger.sources.raw import Raw
 from salesledger.sources.tables import write_table
 
@@ -243,9 +245,16 @@ def check_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def enforce_mart_contract(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Broken mart constraints; the mart is written only when there are none."""
+    """Broken mart constraints; the mart is published only when there are none."""
     w = Warehouse(spark, raw_dir)
-    return K.enforce_mart_contract(w.order_mart, f"{w.out_dir}/mrt_orders_published")
+    published = PublishedTables(spark, f"{w.out_dir}/published")
+    return publish_sound({"order_commission_mart": w.stored("order_commission_mart")}, published).drop("table_name")
+
+
+def enforce_table_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Broken constraints of the staged, cleaned and intermediate tables; only the others are published."""
+    w = Warehouse(spark, raw_dir)
+    return publish_sound({name: w.stored(name) for name in CONTRACTS}, PublishedTables(spark, f"{w.out_dir}/published"))
 
 
 def table_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -220,20 +220,6 @@ def mart_contract_violations(mart: DataFrame, schema: T.StructType = MART_SCHEMA
     return schema_row.unionByName(per_row).where(F.col("n") > 0)
 
 
-def enforce_mart_contract(mart: DataFrame, path: str, schema: T.StructType = MART_SCHEMA) -> DataFrame:
-    """Write the mart to ``path`` only when no constraint is broken.
-
-    Returns the broken constraints (collected: at most one row per
-    constraint). On any, nothing is written and an earlier mart at ``path``
-    stays as it was.
-    """
-    broken = mart_contract_violations(mart, schema)
-    rows = broken.collect()
-    if not rows:
-        mart.write.mode("overwrite").parquet(path)
-    return mart.sparkSession.createDataFrame(rows, "constraint_name string, n bigint")
-
-
 # ---------------------------------------------------------------- suite
 
 class CheckFailed(RuntimeError):

@@ -26,6 +26,36 @@ from salesledger.session import new_run_dir
 from salesledger.sources.raw import Raw
 from salesledger.sources.tables import is_complete, write_table
 
+#: The tables of a full build by layer, in dependency order: the name each is
+#: published under, and the attribute of :class:`Warehouse` that builds it.
+TABLES = {
+    "stage": {
+        "stage_order_events": "staged_events",
+        "stage_placements": "staged_placements",
+        "stage_commission_rules": "staged_rules",
+        "stage_ratings": "staged_ratings",
+        "stage_exchange_rates": "staged_rates",
+        "stage_partners": "staged_partners",
+    },
+    "clean": {
+        "clean_order_events": "clean_events",
+        "clean_commission_rules": "clean_rules",
+        "base_commission_rules": "base_rules",
+        "placement_commission_rules": "placement_rules",
+        "bonus_commission_rules": "bonus_rules",
+        "clean_ratings": "clean_ratings",
+    },
+    "intermediate": {
+        "test_orders": "test_orders",
+        "order_lifecycle": "lifecycle",
+        "monthly_order_counts": "monthly_counts",
+        "flat_commissions": "flat_commissions",
+        "volume_bonus": "volume_bonus",
+        "enriched_ratings": "enriched_ratings",
+    },
+    "mart": {"order_commission_mart": "order_mart", "nps_mart": "nps_mart", "partner_history": "partner_history"},
+}
+
 
 class Warehouse:
     """Lazily built tables of one build over the raw tables in ``raw_dir``.
@@ -46,6 +76,7 @@ class Warehouse:
         self.store = store
         self.resume = resume and out_dir is not None
         self._out = out_dir
+        self._folders: dict[DataFrame, str] = {}
 
     @property
     def out_dir(self) -> str:
@@ -53,7 +84,19 @@ class Warehouse:
             self._out = new_run_dir(self.spark, "build")
         return self._out
 
+    def stored(self, name: str) -> tuple[str, DataFrame]:
+        """Folder and rows of the table with this name in ``TABLES``, built if it isn't yet."""
+        attribute = next(names[name] for names in TABLES.values() if name in names)
+        table = getattr(self, attribute)
+        return self._folders[table], table
+
     def _keep(self, name: str, make, partition_by: list[str] | None = None) -> DataFrame:
+        table = self._built(name, make, partition_by)
+        if self.store:
+            self._folders[table] = f"{self.out_dir}/{name}"
+        return table
+
+    def _built(self, name: str, make, partition_by: list[str] | None) -> DataFrame:
         """The table ``name``: built by ``make()`` and written, or read back
         when resuming and an earlier run already wrote it completely."""
         path = f"{self.out_dir}/{name}" if self.store else None

@@ -11,6 +11,9 @@ from salesledger.plans import commissions as C
 from salesledger.plans import orders as O
 from salesledger.plans import rates as X
 from salesledger.plans import ratings as R
+from salesledger.plans.contracts import publish_sound
+from salesledger.sources.published import PublishedTables
+from salesledger.sources.tables import write_table
 
 D = dt.date
 T0 = dt.datetime(2024, 7, 1, 3, 0)
@@ -203,12 +206,17 @@ def test_mart_contract_blocks_the_write(spark, tmp_path):
     bonus = C.volume_bonus(lc, O.monthly_order_counts(lc), C.bonus_rules(rules))
     h = spark.createDataFrame([], "product_group string, product_type string, product_name string, valid_from date, valid_to date")
     mart = C.order_mart(lc, h, flat, bonus)
-    target = str(tmp_path / "mart")
-    broken = {r.constraint_name: r.n for r in K.enforce_mart_contract(mart, target).collect()}
-    assert broken == {"order_id_unique": 2}
-    assert not (tmp_path / "mart").exists()
-    ok = {r.constraint_name for r in K.enforce_mart_contract(mart.where("product_name = 'P'"), target).collect()}
-    assert ok == set() and (tmp_path / "mart").exists()
+    published = PublishedTables(spark, str(tmp_path / "published"))
+
+    def publish(rows, folder):
+        found = publish_sound({"order_commission_mart": (folder, write_table(rows, folder))}, published)
+        return {r.constraint_name: r.n for r in found.collect()}
+
+    assert publish(mart, str(tmp_path / "first")) == {"order_id_unique": 2}
+    assert published.names() == []
+    assert publish(mart.where("product_name = 'P'"), str(tmp_path / "second")) == {}
+    assert publish(mart, str(tmp_path / "third")) == {"order_id_unique": 2}
+    assert [r.product_name for r in published.read("order_commission_mart").collect()] == ["P"]
 
 
 def test_check_summary_lists_passing_checks(spark):
