@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesledger.functions.dates import calendar
+from salesledger.plans import activity as A
 from salesledger.plans import build as B
 from salesledger.plans import checks as K
 from salesledger.plans import commissions as C
@@ -16,10 +18,12 @@ from salesledger.plans import orders as O
 from salesledger.plans import rates as X
 from salesledger.plans import ratings as R
 from salesledger.plans import reconcile as RC
+from salesledger.plans import refresh as RF
 from salesledger.plans import reports as Q
 from salesledger.plans import statistics as S
 from salesledger.plans import updates as U
 from salesledger.plans.contracts import CONTRACTS, publish_sound
+from salesledger.plans.descriptions import MARTS
 from salesledger.plans.warehouse import Warehouse
 from salesledger.operators.quality import check_equal_rowcount
 from salesledger.operators.windows import number_rows
@@ -438,3 +442,44 @@ def daily_orders_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
 def missing_rate_months(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month ends inside the quoted span that have no exchange rate."""
     return X.missing_rate_months(Warehouse(spark, raw_dir).staged_rates)
+
+
+def order_processing_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far the orders of each product and month got, and how many days they took."""
+    return A.order_processing_times(Warehouse(spark, raw_dir).lifecycle)
+
+
+def daily_activity_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored calendar with each day's orders created, confirmed and cancelled and its ratings."""
+    w = Warehouse(spark, raw_dir)
+    days = write_table(calendar(spark), f"{w.out_dir}/calendar")
+    return A.daily_activity(days, w.lifecycle, w.enriched_ratings)
+
+
+def rating_order_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Survey and phone ratings whose product isn't that of the order they rate."""
+    w = Warehouse(spark, raw_dir)
+    ratings = {"survey": w.raw.ratings, "phone": w.raw.phone_ratings}
+    return R.rating_order_mismatch(ratings, w.raw.product_abbreviations, w.staged_events)
+
+
+def late_placement_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Placements that arrived after the update had last recomputed their order, with the commission missed."""
+    w = Warehouse(spark, raw_dir)
+    return RF.late_placements(w.lifecycle, w.staged_events, w.staged_placements, w.placement_rules)
+
+
+def incremental_refresh_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products and months in which the order mart kept load by load differs from a full rebuild."""
+    run = new_run_dir(spark, "refresh-gap")
+    state = U.incremental_order_update(spark, raw_dir, f"{run}/state")
+    kept = U.rebuild_order_marts(spark, raw_dir, state["lifecycle"], f"{run}/marts")
+    return RF.refresh_gap(kept, Warehouse(spark, raw_dir, f"{run}/build").order_mart)
+
+
+def table_descriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Data dictionary of both marts, read from the descriptions stored with them."""
+    w = Warehouse(spark, raw_dir)
+    published = PublishedTables(spark, f"{w.out_dir}/dictionary")
+    published.publish({name: w.stored(name) for name in MARTS}, MARTS)
+    return published.dictionary()

@@ -59,6 +59,19 @@ def join_on_key(
     return out.drop(*rkeys)
 
 
+def likely_matches(df: DataFrame, wanted: DataFrame, key: str, words: int = 1 << 18) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` isn't among ``wanted``, found before any shuffle.
+
+    For use ahead of a join on ``key``, which has to follow: some other rows stay.
+    The filter has one bit for several keys and a fixed size of ``words`` times
+    64 bits, so it lets more rows through the more keys are wanted.
+    """
+    place = f"pmod(xxhash64({key}), {64 * words})"
+    word, bit = F.expr(f"{place} div 64"), F.expr(f"shiftleft(1L, cast({place} % 64 as int))")
+    held = wanted.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    return df.join(F.broadcast(held), (word == F.col("__word")) & (bit.bitwiseAND(F.col("__bits")) != 0), "left_semi")
+
+
 def flag_exists(df: DataFrame, other: DataFrame, key: str, name: str, other_key: str | None = None) -> DataFrame:
     """Add boolean ``name``: does the row's key occur in ``other``? Repeats in
     ``other`` do not multiply rows; a NULL key is never found."""

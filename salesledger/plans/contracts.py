@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesledger.plans.checks import mart_contract_violations
+from salesledger.plans.descriptions import MARTS
 from salesledger.sources.published import PublishedTables
 
 
@@ -112,5 +113,5 @@ def publish_sound(tables: dict[str, tuple[str, DataFrame]], target: PublishedTab
     found = [CHECKS[t](df).select(F.lit(t).alias("table_name"), "constraint_name", "n") for t, (_, df) in tables.items() if t in CHECKS]
     broken = reduce(DataFrame.union, found).collect() if found else []
     refused = {row["table_name"] for row in broken}
-    target.publish({name: table for name, table in tables.items() if name not in refused})
+    target.publish({name: table for name, table in tables.items() if name not in refused}, MARTS)
     return target.spark.createDataFrame(broken, columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesledger.functions import calendar_fields, strict_cast
 from salesledger.functions.dates import CALENDAR_END, CALENDAR_START
 from salesledger.operators.aggregates import hierarchy_rollup
-from salesledger.operators.joins import broadcast_checked, flag_exists, join_on_key, validity_join
+from salesledger.operators.joins import broadcast_checked, flag_exists, join_on_key, likely_matches, validity_join
 
 #: Survey tools whose ratings are accepted (after upper-casing).
 ACCEPTED_TOOLS = ("FORMPULSE", "ASKBIRD")
@@ -143,3 +143,30 @@ def malformed_transaction_ids(staged: DataFrame) -> DataFrame:
 def ratings_order_ids(staged: DataFrame) -> DataFrame:
     """Order id part of staged transaction ids where it is a number (else NULL)."""
     return staged.withColumn("__order_id", order_part().try_cast("bigint"))
+
+
+def rating_order_mismatch(ratings: dict[str, DataFrame], abbreviations: DataFrame, events: DataFrame) -> DataFrame:
+    """Ratings whose product is none of the products of the order that they rate.
+
+    ``ratings`` holds raw ratings by their source. An abbreviation that isn't
+    mapped exactly gives no product, which counts as a mismatch. Ratings without
+    a usable order id, and orders without a product name, are left out.
+    """
+    given = None
+    for source, rows in ratings.items():
+        rows = rows.select(F.lit(source).alias("source"), "_id", "transaction_id")
+        given = rows if given is None else given.union(rows)
+    digits = F.when(order_part().rlike(r"\A[0-9]+\z"), order_part())
+    given = given.withColumn("order_id", digits.try_cast("bigint")).where("order_id is not null")
+    names = abbreviations.select(
+        F.col("product_abbreviation").alias("__abbreviation"), F.col("product_name").alias("rating_product_name")
+    )
+    named, _ = broadcast_checked(names)
+    given = given.join(named, F.split_part("transaction_id", F.lit("-"), F.lit(1)) == F.col("__abbreviation"), "left")
+    # Few orders are rated, so most events needn't be shuffled.
+    rated = likely_matches(events.where("product_name != ''"), given, "order_id")
+    ordered = rated.groupBy("order_id").agg(F.array_sort(F.collect_set("product_name")).alias("order_product_names"))
+    fits = F.coalesce(F.array_contains("order_product_names", F.col("rating_product_name")), F.lit(False))
+    return join_on_key(given, ordered, ["order_id"], "inner").where(~fits).select(
+        "source", "_id", "transaction_id", "order_id", "rating_product_name", "order_product_names"
+    )

@@ -22,9 +22,10 @@ from salesledger.plans import partners as P
 from salesledger.plans import rates as X
 from salesledger.plans import ratings as R
 from salesledger.plans import reports as Q
+from salesledger.plans.descriptions import COLUMNS
 from salesledger.session import new_run_dir
 from salesledger.sources.raw import Raw
-from salesledger.sources.tables import is_complete, write_table
+from salesledger.sources.tables import is_complete, with_comments, write_table
 
 #: The tables of a full build by layer, in dependency order: the name each is
 #: published under, and the attribute of :class:`Warehouse` that builds it.
@@ -171,7 +172,10 @@ class Warehouse:
 
     @cached_property
     def order_mart(self) -> DataFrame:
-        return self._keep("mrt_orders", lambda: C.order_mart(self.lifecycle, self.raw.product_hierarchy, self.flat_commissions, self.volume_bonus),
+        return self._keep("mrt_orders", lambda: with_comments(
+            C.order_mart(self.lifecycle, self.raw.product_hierarchy, self.flat_commissions, self.volume_bonus),
+            COLUMNS["order_commission_mart"],
+        )
         )
 
     # ------------------------------------------------------------ ratings
@@ -191,7 +195,7 @@ class Warehouse:
 
     @cached_property
     def nps_mart(self) -> DataFrame:
-        return self._keep("mrt_net_promotor_scores", lambda: R.nps_mart(self.enriched_ratings))
+        return self._keep("mrt_net_promotor_scores", lambda: with_comments(R.nps_mart(self.enriched_ratings), COLUMNS["nps_mart"]))
 
     # ------------------------------------------------------------ rates and partners
     @cached_property

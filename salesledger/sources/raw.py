@@ -54,6 +54,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+SCHEMAS["phone_ratings"] = SCHEMAS["ratings"]
+
 #: Raw tables whose rows carry per-row parsing work worth spreading over all cores.
 WIDE_WORK_TABLES = ("order_events", "placements", "ratings")
 
