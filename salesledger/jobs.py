@@ -20,6 +20,7 @@ from salesledger.plans import ratings as R
 from salesledger.plans import reconcile as RC
 from salesledger.plans import refresh as RF
 from salesledger.plans import reports as Q
+from salesledger.plans import restatements as RS
 from salesledger.plans import statistics as S
 from salesledger.plans import updates as U
 from salesledger.plans.contracts import CONTRACTS, publish_sound
@@ -469,6 +470,15 @@ def late_placement_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return RF.late_placements(w.lifecycle, w.staged_events, w.staged_placements, w.placement_rules)
 
 
+def commission_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every month's commission statement as it stood after each load of order events."""
+    w = Warehouse(spark, raw_dir)
+    rules = w.staged_rules.join(w.raw.commission_rules.select("_id", "_added_on"), "_id")
+    return RS.commission_restatements(
+        w.staged_events, w.staged_placements, rules, w.raw.rule_product_map, w.raw.product_hierarchy
+    )
+
+
 def incremental_refresh_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products and months in which the order mart kept load by load differs from a full rebuild."""
     run = new_run_dir(spark, "refresh-gap")

@@ -81,11 +81,15 @@ def clean_commission_rules(staged: DataFrame, rule_map: DataFrame) -> DataFrame:
     target counts only when it is a whole number; its value is read leniently.
     Of several staged rows with one checksum the one with the least ``_id`` is kept.
     """
-    one = dedupe(staged, ["_check_sum"], ["_id"])
+    return map_rules(dedupe(staged, ["_check_sum"], ["_id"]), rule_map)
+
+
+def map_rules(rules: DataFrame, rule_map: DataFrame, *kept: str) -> DataFrame:
+    """Staged rules with their product name and the bonus unpacked, and with the columns ``kept`` as they are."""
     m, _ = broadcast_checked(
         rule_map.select(F.col("provision_rules_product_name").alias("__rule_name"), F.col("product_name").alias("__product"))
     )
-    j = one.join(m, one["product_name"] == m["__rule_name"], "inner")
+    j = rules.join(m, rules["product_name"] == m["__rule_name"], "inner")
     bonus = F.from_json(F.col("proportional_provision"), _BONUS_DOC)
     return j.select(
         "_check_sum",
@@ -97,6 +101,7 @@ def clean_commission_rules(staged: DataFrame, rule_map: DataFrame) -> DataFrame:
         integer_text(bonus["target"]).alias("proportional_provision_target_value"),
         bonus["unit"].alias("proportional_provision_target_unit"),
         bonus["value"].try_cast("double").alias("proportional_provision_value"),
+        *kept,
     )
 
 
