@@ -6,8 +6,13 @@ each byte, and each merge (left, right) adds one gadget, in merge order: every
 state with an arc for ``left`` gets an arc for the merged token, which leads to
 a copy of the state after ``right``, and the state after ``left`` loses its arc
 for ``right``. The token sequences that it accepts are then exactly the results
-of BPE, and each word has one. Listing all arcs would take tokens squared
-entries, so the gadgets' order is kept and an arc is looked up when first used.
+of BPE, and each word has one.
+
+Words are read by a table over bytes, made from these arcs: each beginning of a
+word has one accepted path too, and a state holds the tokens at which paths
+through the next bytes may go on, each with the bytes read since. Listing all
+arcs would take tokens squared entries, so the gadgets' order is kept, and a
+state's row is filled in when a word first needs it.
 """
 
 from __future__ import annotations
@@ -29,13 +34,16 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Entries that a task keeps of words and arcs that it has met; beyond them it starts anew.
+#: Entries that a task keeps of words, arcs and states that it has met; beyond them it starts anew.
 REMEMBERED = 200_000
 #: Words with more characters are encoded each time.
 LONG = 64
 #: Documents whose ids a task holds at once.
 ROWS = 200
 
+#: Tokens (None: the word's start) after which a path may go on, each with the bytes read since.
+State = tuple[tuple[int | None, bytes], ...]
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that tokenizer files write for each byte."""
@@ -78,10 +86,8 @@ class MergeAutomaton:
             raise ValueError("only byte-level BPE with plain added tokens is supported")
         self.labels = arc_labels(spec)
         self.ids = {self.labels[i]: i for i in model["vocab"].values()}
-        #: The length of the longest token that begins with these three bytes.
-        self.reach: dict[bytes, int] = {}
-        for label in sorted((x for x in self.ids if len(x) > 2), key=len):
-            self.reach[label[:3]] = len(label)
+        #: All bytes that a longer token begins with.
+        self.begun = {label[:n] for label in self.ids for n in range(1, len(label))}
         #: The gadget that closed the arc from the first token to the second.
         self.closed: dict[tuple[int, int], int] = {}
         #: For merged tokens the gadget that made them and their two parts.
@@ -95,6 +101,7 @@ class MergeAutomaton:
             self.made[both] = (step, a, b)
         #: Whether BPE can put the second token after the first.
         self.arcs = Remembered(self._has_arc)
+        self._restart()
 
     def _has_arc(self, pair: tuple[int, int]) -> bool:
         token, following = pair
@@ -111,29 +118,55 @@ class MergeAutomaton:
             else:  # the arc was then added where there was one for its left part
                 following, applied = left, since + 1
 
+    def _restart(self) -> None:
+        """An empty table with the state before a word's first byte."""
+        self.states: list[State] = []
+        self.numbers: dict[tuple[State, int | None], int] = {}
+        self.last: list[int | None] = []
+        self.table: dict[int, int] = {}
+        self._number(((None, b""),), None)
+
+    def _number(self, state: State, last: int | None) -> int:
+        number = self.numbers.setdefault((state, last), len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+            self.last.append(last)
+        return number
+
+    def _compile(self, number: int, byte: int) -> int:
+        """Enter the state that follows ``number`` on ``byte`` into the table."""
+        last, ahead = None, []
+        for before, since in self.states[number]:
+            since += bytes([byte])
+            token = self.ids.get(since)
+            if token is not None and (before is None or self.arcs[before, token]):
+                last = token
+            if since in self.begun:
+                ahead.append((before, since))
+        if last is not None:
+            ahead.append((last, b""))
+        following = self.table[number << 8 | byte] = self._number(tuple(ahead), last)
+        return following
+
     def encode_word(self, word: bytes) -> list[int]:
         """The tokens of the one accepted path that spells ``word``.
 
-        Follows the longest arc first and steps back from dead ends. Only one
-        path leads to each position, so none is tried twice.
+        Each byte is read once. The states passed tell the last token of every
+        beginning of the word, so the path is read off from its end.
         """
-        ids, reach, arcs, size = self.ids, self.reach, self.arcs, len(word)
-        path: list[int] = []
-        start, end = 0, min(size, reach.get(word[:3], 2))
-        while start < size:
-            while end > start:
-                token = ids.get(word[start:end])
-                if token is not None and (not path or arcs[path[-1], token]):
-                    break
-                end -= 1
-            if end > start:
-                path.append(token)
-                start = end
-                end = min(size, start + reach.get(word[start : start + 3], 2))
-            else:
-                end = start - 1
-                start -= len(self.labels[path.pop()])
-        return path
+        if len(self.states) > REMEMBERED:
+            self._restart()
+        table, state, passed = self.table, 0, []
+        for byte in word:
+            following = table.get(state << 8 | byte)
+            state = self._compile(state, byte) if following is None else following
+            passed.append(state)
+        path, end = [], len(word)
+        while end:
+            token = self.last[passed[end - 1]]
+            path.append(token)
+            end -= len(self.labels[token])
+        return path[::-1]
 
 
 class Encoder:
