@@ -25,6 +25,8 @@ MOST_LABELLED = 200_000
 FEATURES = 1 << 18
 #: How much weights may be shrunk; see :func:`_weights`.
 STRENGTHS = [4.0, 8.0, 16.0, 32.0, 64.0, 128.0, 256.0]
+#: Bounds of how many documents of its own a site needs to count as much as the level above it.
+LEAST_STRENGTH, MOST_STRENGTH = 1.0, 10_000.0
 #: One labelled text in so many is held out to choose among them.
 PARTS = 5
 
@@ -101,13 +103,31 @@ def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
+def _explained(good: str, n: str) -> Column:
+    """The sum of squares that is left when each document has its group's mean."""
+    return F.sum(F.col(good) * F.col(good) / F.col(n))
+
+
+def _strength(squares: float, groups: int, size: float, noise: float) -> float:
+    """How many documents of its own a group needs to count as much as the level above.
+
+    ``squares`` is what groups differ by, and ``noise`` the variance within
+    them. Groups differ by chance alone too, by ``noise`` for each group beyond
+    the first; only what exceeds this tells that sites really differ.
+    """
+    between = (squares - groups * noise) / size if size > 0 else 0.0
+    return min(max(noise / between, LEAST_STRENGTH), MOST_STRENGTH) if between > 0 else MOST_STRENGTH
+
+
 def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id, host, path, evidence, host_quality, path_quality, quality, keep`` for each row of ``docs``.
 
     ``docs`` has ``doc_id, text, host, path``. ``quality`` is the probability
     that a document is good, given its text and its path; ``keep`` is whether it
-    is at least one half. A null text has no evidence, and rows without a host
-    or path share one. An empty table gives an empty result.
+    is at least one half. What is known of host and path comes from their other
+    documents. A null text has no evidence, and rows without a host or path share
+    one. Repeated rows count as documents of their own. An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -122,24 +142,36 @@ def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     ).withColumn("alone", 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("evidence") + prior)))))
     # Texts are read once: the corpus, host and path figures all start from the stored evidence.
     scored = stored(scored, "text-evidence")
-    paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("alone").alias("good"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    corpus = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), _spread("host_good", "host_n")).first()
-    mean = ((corpus["good"] or 0.0) + 1) / ((corpus["n"] or 0) + 2)
-    # The more hosts differ from one another, the less a host's own documents are shrunk.
-    between = max((corpus["squares"] or 0.0) / max(corpus["n"] or 0, 1) - mean**2, 1e-6)
-    strength = min(max(mean * (1 - mean) / between - 1, 1.0), 10_000.0)
-
-    host_quality = (F.col("host_good") + strength * mean) / (F.col("host_n") + strength)
-    path_quality = (F.col("good") + strength * F.col("host_quality")) / (F.col("n") + strength)
-    sites = paths.join(hosts.withColumn("host_quality", host_quality), "host")
-    sites = sites.select("host", "path", "host_quality", path_quality.alias("path_quality"))
+    paths = scored.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum("alone").alias("good"), F.sum(F.col("alone") * F.col("alone")).alias("squares")
+    )
+    hosts = paths.groupBy("host").agg(
+        F.sum("n").alias("host_n"), F.sum("good").alias("host_good"), F.sum("squares").alias("squares"),
+        F.count("*").alias("paths"), _explained("good", "n").alias("by_path"), F.sum(F.col("n") * F.col("n")).alias("path_sizes"),
+    )
+    corpus = hosts.agg(
+        F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.sum("squares").alias("squares"),
+        F.count("*").alias("hosts"), F.sum("paths").alias("paths"),
+        F.sum("by_path").alias("by_path"), _explained("host_good", "host_n").alias("by_host"),
+        F.sum(F.col("host_n") * F.col("host_n")).alias("host_sizes"), F.sum(F.col("path_sizes") / F.col("host_n")).alias("path_sizes"),
+    ).first()
+    n, good = corpus["n"] or 0, corpus["good"] or 0.0
+    mean = (good + 1) / (n + 2)
+    host_strength = path_strength = MOST_STRENGTH
+    if n > (corpus["paths"] or 0):
+        noise = (corpus["squares"] - corpus["by_path"]) / (n - corpus["paths"])
+        host_strength = _strength(corpus["by_host"] - good**2 / n, corpus["hosts"] - 1, n - corpus["host_sizes"] / n, noise)
+        path_strength = _strength(
+            corpus["by_path"] - corpus["by_host"], corpus["paths"] - corpus["hosts"], n - corpus["path_sizes"], noise
+        )
+
+    sites = paths.drop("squares").join(hosts.select("host", "host_n", "host_good"), "host")
+    # A document's own evidence counts once, so its site is judged by the other documents there.
+    host_quality = (F.col("host_good") - F.col("alone") + host_strength * mean) / (F.col("host_n") - 1 + host_strength)
+    path_quality = (F.col("good") - F.col("alone") + path_strength * F.col("host_quality")) / (F.col("n") - 1 + path_strength)
+    judged = scored.join(sites, ["host", "path"]).withColumn("host_quality", host_quality).withColumn("path_quality", path_quality)
     odds = F.col("evidence") + _log_odds(F.col("path_quality"))
-    judged = scored.join(sites, ["host", "path"]).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    judged = judged.withColumn("quality", 1 / (1 + F.exp(-odds)))
     return judged.select(
         "doc_id", "host", "path", "evidence", "host_quality", "path_quality", "quality", (odds >= 0).alias("keep")
     )
-
-
-def _spread(good: str, n: str) -> Column:
-    return F.sum(F.col(good) * F.col(good) / F.col(n)).alias("squares")
