@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesledger.functions import month_start
-from salesledger.operators.joins import join_on_key
+from salesledger.operators.joins import join_on_key, likely_matches
 from salesledger.plans import orders as O
 from salesledger.sources.replay import ReplayState
 
@@ -84,9 +84,11 @@ def dedup_batch(state: ReplayState, batch: DataFrame, batch_id: int) -> None:
     in earlier micro-batches; append them as this batch's part."""
     staged = _staged(batch)
     first = staged.groupBy(*EVENT_IDENTITY).agg(F.min_by(F.struct(*_STAGED.fieldNames()), F.col("_id")).alias("r"))
-    first = first.select("r.*")
-    seen = state.read_parts("events", batch_id, _STAGED).select(*EVENT_IDENTITY).distinct()
-    new = join_on_key(first, seen, EVENT_IDENTITY, "left_anti", null_safe=True)
+    new = first.select("r.*")
+    if batch_id:
+        # Of all events seen so far, only those of the batch's orders are worth a comparison.
+        seen = likely_matches(state.read_parts("events", batch_id, _STAGED).select(*EVENT_IDENTITY), staged, "order_id")
+        new = join_on_key(new, seen, EVENT_IDENTITY, "left_anti", null_safe=True)
     state.write_part("events", batch_id, new)
     state.commit(batch_id, None)
 
