@@ -37,6 +37,18 @@ def batches(spark):
         yield n, spark.createDataFrame(rows, S.RAW_STREAM_SCHEMA)
 
 
+def test_order_update_parses_documents_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(EVENTS, RAW).write.parquet(f"{tmp_path}/order_events.parquet")
+    spark.createDataFrame(PLACEMENTS, RAW).write.parquet(f"{tmp_path}/placements.parquet")
+    parsed, stage = [], O.stage_order_events
+    monkeypatch.setattr(O, "stage_order_events", lambda raw: parsed.append(1) or stage(raw))
+    state = U.incremental_order_update(spark, str(tmp_path), f"{tmp_path}/state")
+    assert len(parsed) == 1
+    # Order 1 was created too long ago for its cancellation to count, and order 2 is a test.
+    got = {(r.order_id, r.current_status, r.is_placement) for r in state["lifecycle"].collect()}
+    assert got == {(None, "CREATED", False), (1, "CREATED", True), (3, "CREATED", True)}
+
+
 def test_event_dedup_compares_with_events_of_the_same_orders(spark, tmp_path, monkeypatch):
     state, compared, join = ReplayState(spark, str(tmp_path / "state")), [], S.join_on_key
     monkeypatch.setattr(S, "join_on_key", lambda new, seen, *a, **k: compared.append(seen.count()) or join(new, seen, *a, **k))
