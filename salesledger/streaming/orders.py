@@ -41,6 +41,7 @@ _STAGED = T.StructType(
 _PLACED = T.StructType(
     [T.StructField("_id", T.LongType()), T.StructField("_added_on", T.TimestampNTZType()), T.StructField("order_id", T.LongType())]
 )
+_NAMED = T.StructType([T.StructField("order_id", T.LongType())])
 _LIFECYCLE = T.StructType(
     [
         T.StructField("order_id", T.LongType()), T.StructField("product_name", T.StringType()),
@@ -121,37 +122,50 @@ def _monthly(lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def _rows_of(df: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``df`` that belong to one of ``orders``; most others are dropped before any shuffle."""
+    return join_on_key(likely_matches(df, orders, "order_id"), orders, ["order_id"], "left_semi", null_safe=True)
+
+
+def _lifecycle_before(state: ReplayState, batch_id: int, orders: DataFrame | None = None) -> DataFrame:
+    """The lifecycle before a micro-batch, of all orders or just ``orders``: each order as the last batch that named it left it."""
+    rows = state.read_parts("lifecycle", batch_id, _LIFECYCLE, with_load=True)
+    named = state.read_parts("named_orders", batch_id, _NAMED, with_load=True)
+    if orders is not None:
+        rows, named = _rows_of(rows, orders), _rows_of(named, orders)
+    last = named.groupBy("order_id").agg(F.max("load").alias("load"))
+    return join_on_key(rows, last, ["order_id", "load"], "left_semi", null_safe=True).select(*_LIFECYCLE.fieldNames())
+
+
 def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int, with_counts: bool = True) -> None:
     """Fold one micro-batch into the stored lifecycle and monthly counts.
 
     Every order named by the batch (by an event or a placement) is
-    recomputed from all of its stored events and the stored placements;
-    its old lifecycle rows are replaced (or removed, for a test order). The
-    counts change by the recomputed rows minus the replaced rows, so earlier
-    contributions are retracted rather than counted twice.
+    recomputed from all of its stored events and placements. Its new rows are
+    added to the lifecycle table with the number of the batch and take the place
+    of its older ones; a test order gets none. So a batch writes what it changes
+    and not the whole table. The counts change by the recomputed rows minus the
+    replaced rows, so earlier contributions are retracted rather than counted twice.
     """
-    spark = batch.sparkSession
     state.write_part("events", batch_id, _staged(batch))
     state.write_part("placements", batch_id, _placed(batch))
-    events = state.read_parts("events", batch_id + 1, _STAGED)
-    placements = state.read_parts("placements", batch_id + 1, _PLACED)
-    new_ids = (
-        spark.read.schema(_STAGED).parquet(f"{state.root}/events/load={batch_id:05d}").select("order_id")
-        .unionByName(spark.read.schema(_PLACED).parquet(f"{state.root}/placements/load={batch_id:05d}").select("order_id"))
-        .distinct()
+    events, placements = (
+        state.read_parts(table, batch_id + 1, schema, with_load=True) for table, schema in (("events", _STAGED), ("placements", _PLACED))
     )
-    touched_events = join_on_key(events, new_ids, ["order_id"], "left_semi", null_safe=True)
-    fresh = O.order_lifecycle(O.clean_order_events(touched_events, placements))
-    before = state.read_version("lifecycle", batch_id - 1, _LIFECYCLE)
-    replaced = join_on_key(before, new_ids, ["order_id"], "left_semi", null_safe=True)
-    kept = join_on_key(before, new_ids, ["order_id"], "left_anti", null_safe=True)
-    state.write_version("lifecycle", batch_id, kept.unionByName(fresh))
+    is_new = F.col("load") == batch_id
+    named = events.where(is_new).select("order_id").union(placements.where(is_new).select("order_id")).distinct()
+    state.write_part("named_orders", batch_id, named)
+    if batch_id:
+        named = state.read_parts("named_orders", batch_id + 1, _NAMED, with_load=True).where(is_new).drop("load")
+        events, placements = _rows_of(events, named), _rows_of(placements, named)
+    state.write_part("lifecycle", batch_id, O.order_lifecycle(O.clean_order_events(events, placements)))
     if not with_counts:
         state.commit(batch_id, None)
         return
 
+    fresh = state.read_parts("lifecycle", batch_id + 1, _LIFECYCLE, with_load=True).where(is_new)
     delta = _monthly(fresh).unionByName(
-        _monthly(replaced).select("creation_month", "product_name", (-F.col("gross")).alias("gross"), (-F.col("net")).alias("net"))
+        _monthly(_lifecycle_before(state, batch_id, named)).select("creation_month", "product_name", (-F.col("gross")).alias("gross"), (-F.col("net")).alias("net"))
     )
     counts = state.read_version("counts", batch_id - 1, _COUNTS).unionByName(delta)
     counts = counts.groupBy("creation_month", "product_name").agg(
@@ -182,7 +196,7 @@ def _last_batch(state: ReplayState) -> int:
 def current_lifecycle(spark: SparkSession, state_dir: str) -> DataFrame:
     """The lifecycle table after the last committed micro-batch."""
     state = ReplayState(spark, state_dir)
-    return state.read_version("lifecycle", _last_batch(state), _LIFECYCLE)
+    return _lifecycle_before(state, _last_batch(state) + 1)
 
 
 def current_monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:

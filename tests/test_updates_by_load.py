@@ -49,6 +49,18 @@ def test_order_update_parses_documents_once(spark, tmp_path, monkeypatch):
     assert got == {(None, "CREATED", False), (1, "CREATED", True), (3, "CREATED", True)}
 
 
+def test_lifecycle_stream_writes_only_orders_of_the_batch(spark, tmp_path):
+    state = ReplayState(spark, str(tmp_path / "state"))
+    for n, batch in batches(spark):
+        S.lifecycle_batch(state, batch, n)
+    written = spark.read.parquet(f"{state.root}/lifecycle/load=00001").select("order_id", "current_status").collect()
+    assert sorted(map(tuple, written), key=repr) == [(2, "CONFIRMED"), (None, "CREATED")]
+    got = {(r.order_id, r.current_status, r.is_placement) for r in S.current_lifecycle(spark, state.root).collect()}
+    assert got == {(None, "CREATED", False), (1, "CANCELLED", True), (3, "CREATED", True)}
+    counts = {(r.order_type, str(r.creation_month), r.cnt_orders) for r in S.current_monthly_counts(spark, state.root).collect()}
+    assert counts == {("GROSS_ORDER", f"2024-0{m}-01", 1) for m in (3, 6, 7)}
+
+
 def test_event_dedup_compares_with_events_of_the_same_orders(spark, tmp_path, monkeypatch):
     state, compared, join = ReplayState(spark, str(tmp_path / "state")), [], S.join_on_key
     monkeypatch.setattr(S, "join_on_key", lambda new, seen, *a, **k: compared.append(seen.count()) or join(new, seen, *a, **k))
