@@ -31,7 +31,7 @@ from salesledger.plans import ratings as R
 from salesledger.session import new_run_dir
 from salesledger.sources.monthly import MonthlyTable
 from salesledger.sources.raw import SCHEMAS, Raw
-from salesledger.sources.replay import ReplayState
+from salesledger.sources.replay import ReplayState, read_or_none
 
 #: Days behind the newest creation date that an update still accepts.
 LOOKBACK_DAYS = 60
@@ -234,15 +234,25 @@ def append_new_ratings(spark: SparkSession, raw_dir: str, state_dir: str) -> Dat
     state = ReplayState(spark, state_dir)
     loads = ordered_loads(raw.ratings)
     done = len(state.progress())
+    ratings_of = _by_load(raw.ratings, loads[done:])
     for i, t in enumerate(loads):
         if i < done:
             continue
-        before = state.read_parts("staged_ratings", i, _RATING_SCHEMA)
-        state.write_part("staged_ratings", i, append_new_keys(before, _load(raw.ratings, t), ["transaction_id"]))
+        _append_unseen(state, "staged_ratings", i, _RATING_SCHEMA, ratings_of(t), "transaction_id")
         state.commit(i, t)
     return state.read_parts("staged_ratings", len(loads), _RATING_SCHEMA)
 
 
+def _not_cleaned(state: ReplayState, upto: int, candidates: DataFrame) -> DataFrame:
+    """The candidates whose order the loads before ``upto`` have not added to the cleaned ratings."""
+    if not upto:
+        return candidates
+    cleaned = state.read_parts("clean_ratings", upto, _CLEAN_RATING_SCHEMA).select(F.col("order_id").alias("__order_id"))
+    if upto > 1:
+        cleaned = likely_matches(cleaned, candidates, "__order_id")
+    return join_on_key(candidates, cleaned.distinct(), ["__order_id"], "left_anti")
+
+
 def incremental_rating_update(spark: SparkSession, raw_dir: str, state_dir: str) -> DataFrame:
     """Replay rating loads: new transaction ids join the staged ratings, then
     staged rows of orders not yet among cleaned ratings are cleaned and
@@ -252,18 +262,21 @@ def incremental_rating_update(spark: SparkSession, raw_dir: str, state_dir: str)
     state = ReplayState(spark, state_dir)
     loads = ordered_loads(raw.ratings)
     done = len(state.progress())
+    ratings_of = _by_load(raw.ratings, loads[done:])
     abbreviations, exceptions = raw.product_abbreviations, raw.rating_exceptions
     for i, t in enumerate(loads):
         if i < done:
             continue
-        before = state.read_parts("staged_ratings", i, _RATING_SCHEMA)
-        state.write_part("staged_ratings", i, append_new_keys(before, _load(raw.ratings, t), ["transaction_id"]))
-        staged = state.read_parts("staged_ratings", i + 1, _RATING_SCHEMA)
-        cleaned = state.read_parts("clean_ratings", i, _CLEAN_RATING_SCHEMA)
-        candidates = R.ratings_order_ids(staged)
-        seen = cleaned.select(F.col("order_id").alias("__order_id")).distinct()
-        todo = join_on_key(candidates, seen, ["__order_id"], "left_anti").drop("__order_id")
+        _append_unseen(state, "staged_ratings", i, _RATING_SCHEMA, ratings_of(t), "transaction_id")
+        staged = state.read_parts("staged_ratings", i + 1, _RATING_SCHEMA, with_load=True)
+        # Cleaned orders stay cleaned, so only new rows and those that the last load left over can be due.
+        waiting = read_or_none(spark, state.version_path("waiting", i - 1), _RATING_SCHEMA) if i else None
+        if waiting is not None:
+            staged = staged.where(F.col("load") == i).drop("load").unionByName(waiting)
+        candidates = R.ratings_order_ids(staged.select(*_RATING_SCHEMA.fieldNames()))
+        todo = _not_cleaned(state, i, candidates).drop("__order_id")
         state.write_part("clean_ratings", i, R.clean_ratings(R.stage_ratings(todo), abbreviations, exceptions))
+        state.write_version("waiting", i, _not_cleaned(state, i + 1, candidates).drop("__order_id"))
         state.commit(i, t)
     return state.read_parts("clean_ratings", len(loads), _CLEAN_RATING_SCHEMA)
 
