@@ -8,6 +8,7 @@ import pytest
 
 from salesledger.plans import raw_files
 from salesledger.plans import updates as U
+from salesledger.sources import monthly
 from salesledger.sources.monthly import MonthlyTable
 
 JAN, FEB, MAR = (dt.date(2024, m, 5) for m in (1, 2, 3))
@@ -51,6 +52,25 @@ def test_upsert_deletes_invalid_rows_in_the_same_step(table):
     assert values(table) == sorted([(1, "a", JAN), (2, "B", FEB), (3, "c", FEB), (None, "e", None)], key=repr)
 
 
+def test_upsert_writes_a_month_once_if_the_keys_are_known(table):
+    new = rows(table, (1, "A", JAN), (None, "n", JAN), (3, "C", MAR))
+    table.upsert(new, ["id"], keys_of=new.select("id"))
+    assert values(table) == sorted([(1, "A", JAN), (2, "b", JAN), (3, "C", MAR), (4, "d", MAR), (None, "e", None), (None, "n", JAN)], key=repr)
+    assert {m: len(folders) for m, folders in table.months().items()} == {"2024-01": 1, "2024-03": 2, "none": 1}
+
+
+def test_search_for_replaced_rows_compares_few_others(table, monkeypatch):
+    compared, join = [], monthly.join_on_key
+    monkeypatch.setattr(monthly, "join_on_key", lambda old, *a, **k: compared.append(old.count()) or join(old, *a, **k))
+    table.upsert(rows(table, (3, "C", FEB)), ["id"])
+    assert compared == [1, 1]  # of 5 rows in the search, then the rows of February
+
+
+def test_newest_date_and_later_months(table):
+    assert table.newest() == MAR
+    assert sorted(r.id for r in table.read(since=FEB).collect()) == [3, 4]
+
+
 def test_a_batch_counts_once_and_a_stopped_one_not_at_all(table, monkeypatch):
     old, reader = values(table), table.read()
     more = rows(table, (1, "z", JAN))

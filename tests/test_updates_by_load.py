@@ -49,6 +49,15 @@ def test_order_update_parses_documents_once(spark, tmp_path, monkeypatch):
     assert got == {(None, "CREATED", False), (1, "CREATED", True), (3, "CREATED", True)}
 
 
+def test_placements_join_the_first_load_that_names_them(spark, tmp_path):
+    named = [(1, LOADS[0], 7), (2, LOADS[0], None), (3, LOADS[1], 7), (4, LOADS[1], 8), (5, LOADS[1], None), (6, LOADS[2], 8), (7, LOADS[2], 9)]
+    rows = spark.createDataFrame(named, "_id long, _added_on timestamp_ntz, order_id long")
+    state = ReplayState(spark, str(tmp_path / "state"))
+    for loads, done in ((LOADS[:2], 0), (LOADS, 2), (LOADS, 1)):  # the last call is a rerun after a stop
+        placed = U._append_placements(state, rows, loads, done)
+    assert sorted((r._id, r.load) for r in placed.collect()) == [(1, 0), (2, 0), (4, 1), (5, 1), (7, 2)]
+
+
 def test_lifecycle_stream_writes_only_orders_of_the_batch(spark, tmp_path):
     state = ReplayState(spark, str(tmp_path / "state"))
     for n, batch in batches(spark):
