@@ -240,8 +240,7 @@ def append_new_ratings(spark: SparkSession, raw_dir: str, state_dir: str) -> Dat
     for i, t in enumerate(loads):
         if i < done:
             continue
-        before = state.read_parts("staged_ratings", i, _RATING_SCHEMA)
-        state.write_part("staged_ratings", i, append_new_keys(before, _load(raw.ratings, t), ["transaction_id"]))
+        _append_unseen(state, "staged_ratings", i, _RATING_SCHEMA, _load(raw.ratings, t), "transaction_id")
         state.commit(i, t)
     return state.read_parts("staged_ratings", len(loads), _RATING_SCHEMA)
 
@@ -259,8 +258,7 @@ def incremental_rating_update(spark: SparkSession, raw_dir: str, state_dir: str)
     for i, t in enumerate(loads):
         if i < done:
             continue
-        before = state.read_parts("staged_ratings", i, _RATING_SCHEMA)
-        state.write_part("staged_ratings", i, append_new_keys(before, _load(raw.ratings, t), ["transaction_id"]))
+        _append_unseen(state, "staged_ratings", i, _RATING_SCHEMA, _load(raw.ratings, t), "transaction_id")
         staged = state.read_parts("staged_ratings", i + 1, _RATING_SCHEMA)
         cleaned = state.read_parts("clean_ratings", i, _CLEAN_RATING_SCHEMA)
         candidates = R.ratings_order_ids(staged)
