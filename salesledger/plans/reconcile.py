@@ -16,8 +16,10 @@ from salesledger.functions import calendar_fields, month_start
 from salesledger.functions.dates import CALENDAR_END, CALENDAR_START
 from salesledger.operators.joins import broadcast_checked, join_on_key, validity_join
 from salesledger.operators.sets import symmetric_diff
-from salesledger.operators.windows import number_rows
+from salesledger.operators.windows import number_against_targets
 from salesledger.plans.commissions import AMOUNT_COLUMNS
+from salesledger.session import new_run_dir
+from salesledger.sources.tables import write_table
 
 _EXACT = "decimal(20,4)"
 
@@ -62,6 +64,8 @@ def check_commission_sums(events: DataFrame, placements: DataFrame, rules: DataF
     """
     o = _orders_from_events(events, placements)
     o = o.withColumn("creation_month", month_start("creation_date"))
+    # Read by every step below, so the joins behind it are done once.
+    o = write_table(o, f"{new_run_dir(events.sparkSession, 'reconcile')}/orders")
 
     base = rules.select("product_name", "start_date", "end_date", F.col("base_provision_value").alias("b"))
     with_base = validity_join(o, base, ["product_name"], "creation_date", "start_date", "end_date", "inner").drop("start_date", "end_date")
@@ -95,12 +99,11 @@ def check_commission_sums(events: DataFrame, placements: DataFrame, rules: DataF
         (F.col("product_name") == F.col("__rp")) & (F.col("start_date") <= F.col("creation_month"))
         & (F.col("creation_month") <= F.col("end_date")) & (F.col("gross_n") > F.col("target")),
     ).select("product_name", "creation_month", "target", "v", "net_n")
-    ranked = number_rows(o.select("order_id", "product_name", "creation_month", "creation_date", "confirmed"),
-                         ["product_name", "creation_month"], ["creation_date", "order_id"], "g_rank")
-    net_ranked = number_rows(o.where("confirmed").select("order_id", "product_name", "creation_month", "creation_date"),
-                             ["product_name", "creation_month"], ["creation_date", "order_id"], "n_rank")
-    ranked = join_on_key(ranked, net_ranked.select("order_id", "product_name", "creation_month", "n_rank"),
-                         ["order_id", "product_name", "creation_month"], "left")
+    month = ["product_name", "creation_month"]
+    in_bonus = join_on_key(o.select("order_id", *month, "creation_date", "confirmed"), applicable.select(*month).distinct(), month, "left_semi")
+    ranked = number_against_targets(in_bonus, month, "creation_date", ["order_id"], applicable, "g_rank")
+    net_ranked = number_against_targets(ranked.where("confirmed"), month, "creation_date", ["order_id"], applicable, "n_rank")
+    ranked = net_ranked.unionByName(ranked.where("not confirmed").withColumn("n_rank", F.lit(None).cast("bigint")))
     bonus = join_on_key(ranked, applicable, ["product_name", "creation_month"], "inner").select(
         "order_id",
         F.when(F.col("g_rank") > F.col("target"), F.col("v")).otherwise(0.0).alias("gx"),
@@ -111,11 +114,12 @@ def check_commission_sums(events: DataFrame, placements: DataFrame, rules: DataF
     )
 
     h = hierarchy.select("product_name", "valid_from", "valid_to", F.lit(1).alias("__h"))
-    hier_n = validity_join(o.select("order_id", "product_name", "creation_date"), h, ["product_name"],
-                           "creation_date", "valid_from", "valid_to", "left")
-    hier_n = hier_n.groupBy("order_id", "product_name", "creation_date").agg(F.greatest(F.count("__h"), F.lit(1)).alias("nh"))
+    # The ranges in force depend on product and day only, of which there are few.
+    days = o.select("product_name", "creation_date").distinct()
+    hier_n = validity_join(days, h, ["product_name"], "creation_date", "valid_from", "valid_to", "left")
+    hier_n = hier_n.groupBy("product_name", "creation_date").agg(F.greatest(F.count("__h"), F.lit(1)).alias("nh"))
 
-    rows = join_on_key(o, hier_n, ["order_id", "product_name", "creation_date"], "left")
+    rows = join_on_key(o, broadcast_checked(hier_n)[0], ["product_name", "creation_date"], "left")
     rows = join_on_key(rows, flat_per_order, ["order_id"], "left")
     rows = join_on_key(rows, bonus_per_order, ["order_id"], "left")
     nf = F.coalesce(F.col("nf"), F.lit(0))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from salesledger.operators import windows
 from salesledger.operators.aggregates import guarded_correlation, hierarchy_rollup
 from salesledger.operators.incremental import (
     append_new_keys,
@@ -200,3 +201,17 @@ def test_month_ends_and_calendar(spark):
     assert (sat.calendar_day_name, sat.is_weekend, sat.calendar_week, sat.calendar_year, sat.calendar_quarter) == ("Saturday", True, 52, 2022, 4)
     mon = days[D(2023, 1, 2)]
     assert (mon.calendar_day_name, mon.is_weekend, mon.calendar_week) == ("Monday", False, 1)
+
+
+def test_only_days_that_reach_a_target_are_numbered(spark, monkeypatch):
+    days = [dt.date(2024, 5, d) for d in (1, 1, 2, 2, 2, 3, 3)]
+    rows = [(p, d, n) for p in ("TEA", None) for n, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "product string, day date, id long")
+    targets = spark.createDataFrame([("TEA", 3), ("TEA", 2)], "product string, target long")
+    sorted_rows, number = [], windows.number_rows
+    monkeypatch.setattr(windows, "number_rows", lambda df, *a: sorted_rows.append(df.count()) or number(df, *a))
+    got = windows.number_against_targets(df, ["product"], "day", ["id"], targets).collect()
+    assert sorted_rows == [3]
+    # The second day holds the third place; all rows of another day share that day's first number.
+    numbers = {(r.product, r.id): r.row_number for r in got}
+    assert numbers == dict(zip([(p, n) for p in ("TEA", None) for n in range(7)], [1, 1, 3, 4, 5, 6, 6, 1, 1, 3, 3, 3, 6, 6]))
