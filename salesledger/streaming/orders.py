@@ -7,7 +7,7 @@ to: columns ``source`` ('order_events' or 'placements'), ``_id``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +30,9 @@ RAW_STREAM_SCHEMA = T.StructType(
 #: (NULLs equal) are the same event.
 EVENT_IDENTITY = ["order_id", "status_name", "product_name", "creation_date", "status_change_date", "is_test_order"]
 
+#: 64-bit words of the filter that tells which earlier rows belong to a micro-batch's orders; sparse while these are few.
+FILTER = 1 << 20
+
 _STAGED = T.StructType(
     [
         T.StructField("_id", T.LongType()), T.StructField("_added_on", T.TimestampNTZType()),
@@ -38,10 +41,19 @@ _STAGED = T.StructType(
         T.StructField("status_change_date", T.DateType()), T.StructField("is_test_order", T.BooleanType()),
     ]
 )
-_PLACED = T.StructType(
-    [T.StructField("_id", T.LongType()), T.StructField("_added_on", T.TimestampNTZType()), T.StructField("order_id", T.LongType())]
+#: What is known of an order's events under one product, and of its placements (under no product).
+_FACTS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()), T.StructField("product_name", T.StringType()),
+        T.StructField("latest", T.StructType(
+            [T.StructField("d", T.DateType()), T.StructField("r", T.IntegerType()), T.StructField("s", T.StringType())]
+        )),
+        T.StructField("creation_date", T.DateType()), T.StructField("in_progress_date", T.DateType()),
+        T.StructField("confirmation_date", T.DateType()), T.StructField("cancellation_date", T.DateType()),
+        T.StructField("has_events", T.BooleanType()), T.StructField("is_invalid_order", T.BooleanType()),
+        T.StructField("is_placement", T.BooleanType()),
+    ]
 )
-_NAMED = T.StructType([T.StructField("order_id", T.LongType())])
 _LIFECYCLE = T.StructType(
     [
         T.StructField("order_id", T.LongType()), T.StructField("product_name", T.StringType()),
@@ -122,15 +134,38 @@ def _monthly(lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def _facts(batch: DataFrame) -> DataFrame:
+    """The facts that one micro-batch adds, merged per order and product."""
+    events = _staged(batch).withColumns({"has_events": F.lit(True), "is_placement": F.lit(False)})
+    placed = _placed(batch).where("order_id is not null").withColumns({"has_events": F.lit(False), "is_placement": F.lit(True)})
+    flags = [F.coalesce(F.max(c), F.lit(False)) for c in ("has_events", "is_test_order", "is_placement")]
+    both = events.unionByName(placed, allowMissingColumns=True).groupBy("order_id", "product_name")
+    return both.agg(*O.lifecycle_facts(), *flags).toDF(*_FACTS.fieldNames())
+
+
+def _changed_lifecycle(state: ReplayState, batch_id: int) -> DataFrame:
+    """The lifecycle rows of all orders that a micro-batch names, from what it and the earlier ones tell of them."""
+    facts = state.read_parts("facts", batch_id + 1, _FACTS, with_load=True)
+    if batch_id:
+        # A few other orders pass the filter, with all their rows; they go once each order's last load is known.
+        facts = likely_matches(facts, facts.where(F.col("load") == batch_id), "order_id", FILTER)
+        merged = [F.max(c).alias(c) for c in facts.columns[2:]]
+        facts = facts.groupBy("order_id", "product_name").agg(*merged)
+    # An order has one row for each of its products here, however many events it has.
+    order = Window.partitionBy("order_id")
+    facts = facts.withColumns({c: F.max(c).over(order) for c in ("load", "is_invalid_order", "is_placement")})
+    return O.lifecycle_rows(facts.where((F.col("load") == batch_id) & F.col("has_events") & ~F.col("is_invalid_order")))
+
+
 def _rows_of(df: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows of ``df`` that belong to one of ``orders``; most others are dropped before any shuffle."""
-    return join_on_key(likely_matches(df, orders, "order_id"), orders, ["order_id"], "left_semi", null_safe=True)
+    return join_on_key(likely_matches(df, orders, "order_id", FILTER), orders, ["order_id"], "left_semi", null_safe=True)
 
 
 def _lifecycle_before(state: ReplayState, batch_id: int, orders: DataFrame | None = None) -> DataFrame:
     """The lifecycle before a micro-batch, of all orders or just ``orders``: each order as the last batch that named it left it."""
     rows = state.read_parts("lifecycle", batch_id, _LIFECYCLE, with_load=True)
-    named = state.read_parts("named_orders", batch_id, _NAMED, with_load=True)
+    named = state.read_parts("facts", batch_id, _FACTS, with_load=True).select("order_id", "load")
     if orders is not None:
         rows, named = _rows_of(rows, orders), _rows_of(named, orders)
     last = named.groupBy("order_id").agg(F.max("load").alias("load"))
@@ -140,29 +175,22 @@ def _lifecycle_before(state: ReplayState, batch_id: int, orders: DataFrame | Non
 def lifecycle_batch(state: ReplayState, batch: DataFrame, batch_id: int, with_counts: bool = True) -> None:
     """Fold one micro-batch into the stored lifecycle and monthly counts.
 
-    Every order named by the batch (by an event or a placement) is
-    recomputed from all of its stored events and placements. Its new rows are
-    added to the lifecycle table with the number of the batch and take the place
-    of its older ones; a test order gets none. So a batch writes what it changes
-    and not the whole table. The counts change by the recomputed rows minus the
+    What the batch tells of each order is stored as a row of facts. Every order
+    named by the batch (by an event or a placement) is then recomputed from its
+    facts of all batches. Its new rows are added to the lifecycle table with the
+    number of the batch and take the place of its older ones; a test order gets
+    none. So a batch writes what it changes and not the whole table, and earlier
+    events are not read again. The counts change by the recomputed rows minus the
     replaced rows, so earlier contributions are retracted rather than counted twice.
     """
-    state.write_part("events", batch_id, _staged(batch))
-    state.write_part("placements", batch_id, _placed(batch))
-    events, placements = (
-        state.read_parts(table, batch_id + 1, schema, with_load=True) for table, schema in (("events", _STAGED), ("placements", _PLACED))
-    )
-    is_new = F.col("load") == batch_id
-    named = events.where(is_new).select("order_id").union(placements.where(is_new).select("order_id")).distinct()
-    state.write_part("named_orders", batch_id, named)
-    if batch_id:
-        named = state.read_parts("named_orders", batch_id + 1, _NAMED, with_load=True).where(is_new).drop("load")
-        events, placements = _rows_of(events, named), _rows_of(placements, named)
-    state.write_part("lifecycle", batch_id, O.order_lifecycle(O.clean_order_events(events, placements)))
+    state.write_part("facts", batch_id, _facts(batch))
+    state.write_part("lifecycle", batch_id, _changed_lifecycle(state, batch_id))
     if not with_counts:
         state.commit(batch_id, None)
         return
 
+    is_new = F.col("load") == batch_id
+    named = state.read_parts("facts", batch_id + 1, _FACTS, with_load=True).where(is_new).select("order_id").distinct()
     fresh = state.read_parts("lifecycle", batch_id + 1, _LIFECYCLE, with_load=True).where(is_new)
     delta = _monthly(fresh).unionByName(
         _monthly(_lifecycle_before(state, batch_id, named)).select("creation_month", "product_name", (-F.col("gross")).alias("gross"), (-F.col("net")).alias("net"))

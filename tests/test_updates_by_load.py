@@ -70,6 +70,14 @@ def test_lifecycle_stream_writes_only_orders_of_the_batch(spark, tmp_path):
     assert counts == {("GROSS_ORDER", f"2024-0{m}-01", 1) for m in (3, 6, 7)}
 
 
+def test_lifecycle_stream_keeps_one_row_for_each_order_of_a_batch(spark, tmp_path):
+    state = ReplayState(spark, str(tmp_path / "state"))
+    repeated = [("order_events", n, LOADS[0], event("1", "CREATED", "2024-03-01", f"2024-03-{n:02}")) for n in range(1, 29)]
+    S.lifecycle_batch(state, spark.createDataFrame(repeated, S.RAW_STREAM_SCHEMA), 0, with_counts=False)
+    stored = {folder.name: spark.read.parquet(str(folder)).count() for folder in (tmp_path / "state").iterdir() if folder.name[0] != "_"}
+    assert stored == {"facts": 1, "lifecycle": 1}
+
+
 def test_event_dedup_compares_with_events_of_the_same_orders(spark, tmp_path, monkeypatch):
     state, compared, join = ReplayState(spark, str(tmp_path / "state")), [], S.join_on_key
     monkeypatch.setattr(S, "join_on_key", lambda new, seen, *a, **k: compared.append(seen.count()) or join(new, seen, *a, **k))
