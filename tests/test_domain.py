@@ -255,3 +255,24 @@ def test_json_documents_lines_skip_blank_lines_before_numbering(spark, tmp_path)
     (path / "part-0.json").write_text('{"a": 1}\n{"a": \n')
     with pytest.raises(Exception):
         read_json_documents(spark, str(path), "lines").collect()
+
+
+def test_order_flags_need_one_shuffle_of_the_events(spark):
+    events = spark.createDataFrame(
+        [(1, 7, "true"), (2, 7, "false"), (3, 8, None), (4, None, "true"), (5, None, "false"), (6, 9, "false")],
+        "_id long, order_id long, is_test_order string",
+    ).selectExpr(
+        "_id", "order_id", "'CREATED' status_name", "'TEA' product_name", "date'2024-03-01' creation_date",
+        "date'2024-03-01' status_change_date", "cast(is_test_order as boolean) is_test_order",
+    )
+    placements = spark.createDataFrame([(8,), (8,), (None,)], "order_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = O.clean_order_events(events, placements)
+        plan = clean._jdf.queryExecution().sparkPlan().toString(), clean._jdf.queryExecution().executedPlan().toString()
+        got = {r["_id"]: (r["is_invalid_order"], r["is_placement"]) for r in clean.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan[0].count("Join") == 1 and plan[1].count("Exchange hashpartitioning") <= 3
+    assert got == {1: (True, False), 2: (True, False), 3: (False, True), 4: (True, False), 5: (True, False), 6: (False, False)}
