@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesledger.llm import bpe, decontamination, exact_dedup, filter_audit, language, ngram_join, planned_packing, quality
 from salesledger.llm import secret_scan, substring_dedup, token_alignment, token_packing
-from salesledger.session import let_workers_import
+from salesledger.session import keep_text_batches_small, let_workers_import
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,6 +120,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the group of texts that share nine tenths of their three-word runs."""
+    keep_text_batches_small(spark)
     return ngram_join.group_similar(table(spark, tables_dir, "documents"), size=3, percent=90)
 
 
@@ -153,6 +154,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     When no document has a language to learn from, all with letters stay.
     """
     let_workers_import(spark)
+    keep_text_batches_small(spark)
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -168,6 +170,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: st
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     let_workers_import(spark)
+    keep_text_batches_small(spark)
     others = ngram_join.group_similar(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
