@@ -5,10 +5,14 @@ groups, and the tokens of a group are linked. Most groups hold one token of each
 side with the same bytes. Their links are known from the vocabularies, so they
 are counted in a vector with one place per token. Only links of other groups are
 counted by a shuffle.
+
+Where no token of either side reaches over the space between two words, words
+don't depend on each other, so those that documents share are aligned once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +29,16 @@ from salesledger.llm.tables import column, stored
 FREQUENT = 1 << 17
 #: Characters of the documents that a task aligns at once; a longer document is aligned alone.
 CHARACTERS = 1 << 20
+#: Characters of different words that are encoded in one go.
+LINE = 1 << 14
 #: Groups with more links than this have their equal tokens counted before they are paired.
 LARGE = 1 << 12
 #: An id takes so many bits of a pair's number: A above, B below.
 BITS = 20
 
+#: A space between two words, and the end of a word with the space after it.
+BETWEEN, OVER = re.compile(r" (?<=\S )(?=\S)"), re.compile(r"\S ")
+
 SCHEMA = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
     "same_ids array<int>, same_links array<long>, other_pairs array<long>, other_links array<long>"
@@ -43,8 +52,14 @@ class Side:
         self.spelled = spelled
         numbers = range(max(spelled) + 1)
         self.lengths = np.array([len(spelled.get(n, b"")) for n in numbers])
+        self.letters = np.frombuffer(b"".join(spelled.get(n, b"") for n in numbers), dtype=np.uint8)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.inner, self.last = (np.array([f"{n}{mark}" for n in numbers], dtype=object) for mark in (",", self.mark))
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        return self.letters[np.repeat(self.starts[ids], lengths) + _within(lengths)].tobytes()
+
 
 class SideA(Side):
     mark = "|"
@@ -83,60 +98,116 @@ class Aligner:
         #: For each id of A the id of B with the same bytes, or -1.
         self.same = np.array([ids.get(self.a.spelled.get(n), -1) for n in range(len(self.a.lengths))])
 
-    def _encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of both sides; none if a side spells other bytes."""
-        if text:
-            whole = f" {text}".encode()
-            ids = self.encode_a(f" {text}"), self.encode_b(text)  # B adds the space itself
-            if all(b"".join(map(side.spelled.get, i)) == whole for side, i in zip((self.a, self.b), ids)):
-                return ids
-        return [], []
+        spelled = (text.decode("utf-8", "replace") for side in (self.a, self.b) for text in side.spelled.values())
+        self.by_word = not any(map(OVER.search, spelled))
+
+    def _lines(self, words: list[str]) -> Iterator[list[str]]:
+        """``words`` in runs that can be encoded as one text: white space at a word's end ends the run."""
+        line, size = [], 0
+        for word in words:
+            line.append(word)
+            size += len(word)
+            if size > LINE or word[-1].isspace() or not self.by_word:
+                yield line
+                line, size = [], 0
+        if line:
+            yield line
+
+    def _encode(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+        """The ids of both sides and the bytes of each word; none for a word that a side spells with other bytes."""
+        text = " ".join(words)
+        whole = f" {text}".encode()
+        ids = [np.array(i, dtype=np.int64) for i in (self.encode_a(f" {text}"), self.encode_b(text))]  # B adds the space itself
+        if all(side.spell(i) == whole for side, i in zip((self.a, self.b), ids)):
+            yield *ids, [len(word.encode()) + 1 for word in words]
+        elif len(words) > 1:
+            half = len(words) // 2
+            yield from self._encode(words[:half])
+            yield from self._encode(words[half:])
+        else:
+            yield ids[0][:0], ids[1][:0], [0]
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
-        """The columns of ``SCHEMA`` from ``n_a`` on; all texts are laid end to end and aligned at once."""
-        ids = [self._encode(text) for text in texts]
-        sizes = [np.array([len(i[side]) for i in ids]) for side in (0, 1)]
-        a, b = (np.array([n for i in ids for n in i[side]], dtype=np.int64) for side in (0, 1))
+        """The columns of ``SCHEMA`` from ``n_a`` on."""
+        cut = [(BETWEEN.split(text) if self.by_word else [text]) if text else [] for text in texts]
+        owner = np.repeat(np.arange(len(texts)), np.array([len(words) for words in cut], dtype=np.int64))
+        numbers: dict[str, int] = {}
+        place = np.array([numbers.setdefault(word, len(numbers)) for words in cut for word in words], dtype=np.int64)
+        counts, listed, links = self._align(list(numbers))
+
+        # A text has no tokens if one of its words has none.
+        whole = np.bincount(owner, counts[0][place] == 0, len(texts))[owner] == 0
+        owner, place = owner[whole], place[whole]
+        sums = [np.bincount(owner, n[place], len(texts)).astype(np.int64) for n in counts]
+        stops = np.searchsorted(owner, np.arange(len(texts)), "right")
+        groups = ["".join(listed[place[start:stop]])[:-1] for start, stop in zip([0, *stops], stops)]
+
+        keys, times = self._links_of_texts(owner, place, *links)
+        same = self.same[keys >> BITS & (1 << BITS) - 1] == keys & (1 << BITS) - 1
+        pairs = keys & (1 << 2 * BITS) - 1
+        columns = []
+        for chosen, values in ((same, (pairs >> BITS).astype(np.int32)), (~same, pairs)):
+            bounds = np.searchsorted(keys[chosen], np.arange(len(texts) + 1) << 2 * BITS).astype(np.int32)
+            columns += [pa.ListArray.from_arrays(pa.array(bounds), pa.array(v[chosen])) for v in (values, times)]
+        return [*map(pa.array, sums), pa.array(groups, pa.string()), *columns]
+
+    def _align(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray, tuple[np.ndarray, ...]]:
+        """For each word its numbers of tokens of A and B, groups and links, its list of groups, and all :meth:`_links`.
+
+        The words are laid end to end and aligned at once.
+        """
+        encoded = [part for line in self._lines(words) for part in self._encode(line)]
+        nothing = np.empty(0, dtype=np.int64)
+        a, b = (np.concatenate([nothing, *(part[side] for part in encoded)]) for side in (0, 1))
+        listed = np.full(len(words), "", dtype=object)
         if not len(a):
-            nothing = pa.array([0] * len(texts)), pa.array([[]] * len(texts), pa.list_(pa.int64()))
-            return [*nothing[:1] * 4, pa.array([""] * len(texts)), nothing[1].cast(pa.list_(pa.int32())), *nothing[1:] * 3]
+            return [np.zeros(len(words), dtype=np.int64)] * 4, listed, (nothing,) * 3
         ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        word_ends = np.cumsum([size for part in encoded for size in part[2]])
+        stops = [np.searchsorted(e, word_ends, "right") for e in ends]
+        sizes = [np.diff(s, prepend=0) for s in stops]
         (a_last, a_group), (b_last, b_group) = _groups(*ends), _groups(*ends[::-1])
         n_a, n_b = np.bincount(a_group), np.bincount(b_group)
-        owner = np.repeat(np.arange(len(texts)), sizes[0])  # the document of each token of A
+        owner = np.repeat(np.arange(len(words)), sizes[0])  # the word of each token of A
         owners = owner[a_last]  # and of each group
 
-        listed = np.empty(len(a) + len(b), dtype=object)
-        listed[np.arange(len(a)) + (np.cumsum(n_b) - n_b)[a_group]] = np.where(a_last, self.a.last[a], self.a.inner[a])
-        listed[np.arange(len(b)) + np.cumsum(n_a)[b_group]] = np.where(b_last, self.b.last[b], self.b.inner[b])
-        stops = np.cumsum(sizes[0] + sizes[1])
-        groups = ["".join(listed[start:stop])[:-1] for start, stop in zip([0, *stops], stops)]
+        ids = np.empty(len(a) + len(b), dtype=object)
+        ids[np.arange(len(a)) + (np.cumsum(n_b) - n_b)[a_group]] = np.where(a_last, self.a.last[a], self.a.inner[a])
+        ids[np.arange(len(b)) + np.cumsum(n_a)[b_group]] = np.where(b_last, self.b.last[b], self.b.inner[b])
+        ids, stops = ids.tolist(), (stops[0] + stops[1]).tolist()
+        listed[:] = ["".join(ids[start:stop]) for start, stop in zip([0, *stops], stops)]
 
-        links = n_a * n_b
-        keys, numbers = self._links(a, b, a_group, n_a, n_b, owner)
-        same = self.same[keys >> BITS & (1 << BITS) - 1] == keys & (1 << BITS) - 1
-        pairs = keys & (1 << 2 * BITS) - 1
-        columns = []
-        for chosen, values in ((same, (pairs >> BITS).astype(np.int32)), (~same, pairs)):
-            bounds = np.searchsorted(keys[chosen], np.arange(len(texts) + 1) << 2 * BITS).astype(np.int32)
-            columns += [pa.ListArray.from_arrays(pa.array(bounds), pa.array(v[chosen])) for v in (values, numbers)]
-        count = np.bincount(owners, minlength=len(texts)), np.bincount(owners, links, len(texts)).astype(np.int64)
-        return [*map(pa.array, (*sizes, *count)), pa.array(groups), *columns]
+        count = np.bincount(owners, minlength=len(words)), np.bincount(owners, n_a * n_b, len(words)).astype(np.int64)
+        return [*sizes, *count], listed, self._links(a, b, a_group, n_a, n_b, owner)
 
-    def _links(self, a, b, a_group, n_a, n_b, owner) -> tuple[np.ndarray, np.ndarray]:
-        """Every linked pair of each document once, as document, A and B in one number, and how often it is linked."""
+    def _links(self, a, b, a_group, n_a, n_b, owner) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The linked pairs by word: the word, A and B in one number, and how often they are linked there."""
         large = n_a * n_b > LARGE
         a_ends, b_ends = np.cumsum(n_a), np.cumsum(n_b)
         times = np.where(large, 0, n_b)[a_group]
         others = b[np.repeat((b_ends - n_b)[a_group], times) + _within(times)]
-        keys, numbers = [np.repeat(owner << 2 * BITS | a << BITS, times) | others], [np.ones(len(others), dtype=np.int64)]
+        found = [(np.repeat(owner, times), np.repeat(a << BITS, times) | others, np.ones(len(others), dtype=np.int64))]
         for group in np.flatnonzero(large):
             own = a[a_ends[group] - n_a[group] : a_ends[group]], b[b_ends[group] - n_b[group] : b_ends[group]]
             (of_a, a_times), (of_b, b_times) = (np.unique(i, return_counts=True) for i in own)
-            keys.append((owner[a_ends[group] - 1] << 2 * BITS | of_a[:, None] << BITS | of_b).ravel())
-            numbers.append((a_times[:, None] * b_times).ravel())
-        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate(numbers)).astype(np.int64)
+            pairs = (of_a[:, None] << BITS | of_b).ravel()
+            found.append((np.full(len(pairs), owner[a_ends[group] - 1]), pairs, (a_times[:, None] * b_times).ravel()))
+        words, pairs, numbers = map(np.concatenate, zip(*found))
+        order = np.argsort(words, kind="stable")
+        return words[order], pairs[order], numbers[order]
+
+    def _links_of_texts(self, owner, place, words, pairs, numbers) -> tuple[np.ndarray, np.ndarray]:
+        """Every linked pair of each text once, as text, A and B in one number, and how often it is linked.
+
+        ``place`` is the word at each place of the texts, ``owner`` the text there.
+        """
+        most = int(place.max(initial=0)) + 1
+        met, times = np.unique(owner * most + place, return_counts=True)
+        text, word = np.divmod(met, most)
+        first, stop = (np.searchsorted(words, word, side) for side in ("left", "right"))
+        at = np.repeat(first, stop - first) + _within(stop - first)
+        keys, key = np.unique(np.repeat(text << 2 * BITS, stop - first) | pairs[at], return_inverse=True)
+        return keys, np.bincount(key, numbers[at] * np.repeat(times, stop - first)).astype(np.int64)
 
 
 def _portions(texts: list[str | None]) -> Iterator[tuple[int, int]]:
@@ -157,7 +228,8 @@ def align_tokens(
 ) -> DataFrame:
     """The groups of each document, stored, with the columns of ``SCHEMA``.
 
-    A is byte-level BPE with the ids ``ranks``, which splits texts by ``pattern``. It
+    A is byte-level BPE with the ids ``ranks``, which splits texts by ``pattern``. No
+    match may reach from a word over the space after it, as with all common patterns. A
     encodes a space and the text, B the text, to which it adds the space; special
     tokens are plain text. ``groups`` lists ids as ``a1,a2|b1;a3|b2,b3``. ``n_links``
     counts the pairs of tokens, one of each side, that share a group. Links of

@@ -118,6 +118,31 @@ def test_large_groups_give_the_same_links(monkeypatch):
     assert aligner(texts) == found
 
 
+def _aligner():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return token_alignment.Aligner(jobs.token_ranks(), jobs.RANKS_PATTERN, f.read())
+
+
+def test_words_that_texts_share_are_encoded_once(monkeypatch):
+    aligner, encoded = _aligner(), []
+    encode = aligner.encode_b
+    monkeypatch.setattr(aligner, "encode_b", lambda text: encoded.append(text) or encode(text))
+    aligner([f"the same few words again and again {n}" for n in range(500)])
+    assert sum(map(len, encoded)) < 3000
+
+
+def test_words_aligned_alone_give_the_same_as_whole_texts(monkeypatch):
+    # Made up for the test: odd white space, characters that B spells otherwise, and words that texts share.
+    parts = ["the", "'s", " ", " ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "\u2581", "\u4e2d", "9", "!", "<s>", "\0", "e\u0301"]
+    choose = random.Random(5)
+    texts = [None, "", *("".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(3000))]
+    aligner = _aligner()
+    assert aligner.by_word
+    found = aligner(texts)
+    monkeypatch.setattr(aligner, "by_word", False)
+    assert aligner(texts) == found
+
+
 def test_jobs_return_digests(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
