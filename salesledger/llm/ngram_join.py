@@ -32,6 +32,8 @@ COUNTERS = 1 << 16
 SKETCH = 8
 #: Hubs of an n-gram: all its holders are compared with these first.
 HUBS = 8
+#: Documents whose whole sets a task holds at once.
+ROWS = 200
 #: So few documents are compared with their whole groups at once.
 FEW = 50
 #: 64-bit words of the filter that keeps unneeded texts and sets out of shuffles, 2 MB in all.
@@ -111,10 +113,10 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(_shingles(_words(text), size)) for text in batch["text"]]
+        for part in (batch.iloc[start : start + ROWS] for batch in batches for start in range(0, len(batch), ROWS)):
+            found = [np.unique(_shingles(_words(text), size)) for text in part["text"]]
             rows = {
-                "doc_id": batch["doc_id"].to_numpy(),
+                "doc_id": part["doc_id"].to_numpy(),
                 "n": [len(s) for s in found],
                 "finer": [_sketch(s, SKETCH) for s in found],
                 # A bit for each one or two n-grams. Twice as many words can be folded into these.
