@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from salesledger.session import checkpoint_root
 
+#: Bytes of a row group in stored tables. Tasks hold a column of a whole group when they write or read it.
+ROW_GROUP = 8 << 20
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -20,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     stay as written.
     """
     path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
