table_statistics: count distinct values without sorting the table

Symptom: computing the statistics of a large event table spilled to disk and took several times as long as staging it.
Evidence: one aggregate held eight distinct counts next to text minima and maxima, so every row was copied nine times and sorted. On 33.2 million events (6 cores, 4.8 GB heap) table_statistics spilled 1,206 MB to disk and used 1,680 CPU seconds, 418 of them for staging.
Fix: the table is still read once, but grouped by each column on its own in a hash aggregate, and the statistics come from these groups. Whole numbers share a group with their 64 neighbours, as ids mostly follow one another; ids far apart need a group each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 523 s, shuffle 0.35 -> 0.03 GB, spill 1.35 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 906 -> 38 MB; at 6 GB of input CPU 7552 -> 2065 s, shuffle 2.09 -> 0.17 GB, spill 8.69 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 343 -> 42 s, peak JVM execution memory of a task 1208 -> 84 MB; with hot keys, at 1 GB of input CPU 1477 -> 539 s, shuffle 0.35 -> 0.03 GB, spill 1.35 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 73 -> 36 s, peak JVM execution memory of a task 906 -> 38 MB.

@@ -21,20 +21,36 @@ def column_statistics(df: DataFrame) -> DataFrame:
     """One row per column: row_count, null_count, distinct_count (non-NULL),
     min_value and max_value as text (NULL when the column is all NULL).
 
-    All statistics come from one aggregation over the table; minimum and
-    maximum use the column's own ordering (text by code point, false before
-    true) and are only then turned into text.
+    The table is read once and grouped by every column on its own; all
+    statistics come from these groups. Minimum and maximum use the column's own
+    ordering (text by code point, false before true) and are only then turned
+    into text. Whole numbers are grouped by 64 neighbours, with one bit for each
+    that occurs: ids mostly follow one another, and a group for every id would
+    hold the whole column in memory.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    whole = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+    keys = [(F.shiftright(c, 6) if c in whole else F.col(c)).alias(f"{c}__key") for c in df.columns]
+    sets = [[F.col(f"{c}__key")] for c in df.columns]
+    per_group = [F.count(F.lit(1)).alias("__n"), F.grouping(f"{df.columns[0]}__key").alias("__other")]
+    for c in whole:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(c, F.lit(64)).cast("int"))
+        per_group += [F.bit_or(bit).alias(f"{c}__bits"), F.min(c).alias(f"{c}__low"), F.max(c).alias(f"{c}__high")]
+    groups = df.select(*keys, *whole).groupingSets(sets, *[s[0] for s in sets]).agg(*per_group)
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    aggs = [total(F.col("__other") == 0, F.col("__n")).alias("__rows")]
     for f in df.schema.fields:
-        c = F.col(f.name)
+        key = F.col(f"{f.name}__key")
+        low, high = (F.col(f"{f.name}__low"), F.col(f"{f.name}__high")) if f.name in whole else (key, key)
         aggs += [
-            F.count(c).alias(f"{f.name}__nn"),
-            F.count_distinct(c).alias(f"{f.name}__nd"),
-            _as_text(F.min(c), f.dataType).alias(f"{f.name}__min"),
-            _as_text(F.max(c), f.dataType).alias(f"{f.name}__max"),
+            total(key.isNotNull(), F.col("__n")).alias(f"{f.name}__nn"),
+            (total(key.isNotNull(), F.bit_count(f"{f.name}__bits")) if f.name in whole else F.count(key)).alias(f"{f.name}__nd"),
+            _as_text(F.min(low), f.dataType).alias(f"{f.name}__min"),
+            _as_text(F.max(high), f.dataType).alias(f"{f.name}__max"),
         ]
-    one = df.agg(*aggs)
+    one = groups.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
