@@ -107,6 +107,17 @@ def test_volume_bonus_gross_and_net_numbering(spark):
     assert got == [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 5.0, 0.0), (4, 5.0, 0.0), (5, 5.0, 5.0)]
 
 
+def test_volume_bonus_numbers_all_and_confirmed_orders_in_one_go(spark, tmp_path, monkeypatch):
+    docs = [event(k, "CREATED", f"2023-01-0{k}") for k in range(1, 6)] + [event(1, "CONFIRMED", "2023-01-20", created="2023-01-01")]
+    lc = write_table(lifecycle_of(spark, docs), str(tmp_path / "lifecycle"))
+    numbered, number = [], C.number_against_targets
+    monkeypatch.setattr(C, "number_against_targets", lambda *a, **k: numbered.append(1) or number(*a, **k))
+    bonus = C.volume_bonus(lc, O.monthly_order_counts(lifecycle_of(spark, docs)), C.bonus_rules(rules_for(spark)))
+    # Orders on days that reach a target are kept by now; the others come from one more read.
+    assert len(numbered) == 1
+    assert bonus._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_volume_bonus_needs_count_above_target_and_rule_on_first_day(spark):
     docs = [event(k, "CREATED", f"2023-01-0{k}") for k in range(1, 3)]
     lc = lifecycle_of(spark, docs)

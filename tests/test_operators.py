@@ -203,6 +203,17 @@ def test_month_ends_and_calendar(spark):
     assert (mon.calendar_day_name, mon.is_weekend, mon.calendar_week) == ("Monday", False, 1)
 
 
+def test_some_rows_are_also_numbered_among_themselves(spark):
+    rows = [("TEA", dt.date(2024, 5, 1 + n // 3), n, flag) for n, flag in enumerate([True, False, None, True, True, False, True, True, None])]
+    df = spark.createDataFrame(rows, "product string, day date, id long, paid boolean")
+    targets = spark.createDataFrame([("TEA", 2)], "product string, target long")
+    got = windows.number_against_targets(df, ["product"], "day", ["id"], targets, "place", {"paid_place": F.col("paid")})
+    above = {r.id: (r.place > 2, r.paid_place and r.paid_place > 2) for r in got.collect()}
+    assert got.columns == [*df.columns, "place", "paid_place"]
+    assert above == {0: (False, False), 1: (False, None), 2: (True, None), 3: (True, False), 4: (True, True),
+                     5: (True, None), 6: (True, True), 7: (True, True), 8: (True, None)}
+
+
 def test_only_days_that_reach_a_target_are_numbered(spark, monkeypatch):
     days = [dt.date(2024, 5, d) for d in (1, 1, 2, 2, 2, 3, 3)]
     rows = [(p, d, n) for p in ("TEA", None) for n, d in enumerate(days)]
